@@ -18,33 +18,32 @@ ISO_INSTANT = (
 DEPLOYMENT_TZ = "Europe/London"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_INSTANT, group)
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def parse_instant(raw: Column | str) -> Column:
-    """ISO-8601 text to a timestamp (an instant), null when the text is not ISO."""
+    """ISO-8601 text to a timestamp (an instant), null when the text is not ISO.
+
+    One regular-expression test validates the shape; the text is then given an
+    explicit zone (bare dates become midnight UTC, texts without an offset get
+    'Z', missing seconds become ':00') and cast, so the result never depends
+    on the session time zone. Impossible dates and times give null.
+    """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    text = F.btrim(raw, F.lit(WHITESPACE))
     ok = text.rlike(ISO_INSTANT)
-    hour = F.when(_part(text, 4) == "", F.lit(0)).otherwise(_part(text, 4).cast("int"))
-    minute = F.when(_part(text, 5) == "", F.lit(0)).otherwise(_part(text, 5).cast("int"))
-    seconds_text = F.concat(
-        F.when(_part(text, 6) == "", F.lit("0")).otherwise(_part(text, 6)),
-        F.substring(_part(text, 7), 1, 7),
-    )
-    offset = _part(text, 8)
-    zone = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    made = F.try_make_timestamp(
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        hour,
-        minute,
-        seconds_text.cast("decimal(16,6)"),
-        zone,
+    has_time = F.length(text) > 10
+    text = F.when(
+        has_time & (F.substring(text, 17, 1) != ":"),
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64)),
+    ).otherwise(text)
+    has_offset = text.endswith("Z") | (has_time & F.substring(text, -6, 1).isin("+", "-"))
+    zoned = (
+        F.when(~has_time, F.concat(text, F.lit("T00:00:00Z")))
+        .when(~has_offset, F.concat(text, F.lit("Z")))
+        .otherwise(text)
     )
-    return F.when(ok, made)
+    return F.when(ok, zoned.try_cast("timestamp"))
 
 
 def local_wall_clock(ts: Column | str, tz: str = DEPLOYMENT_TZ) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import aggregate, collapse, versions
 from panelwise.operators.records import KEYS, all_form_records, form_records, key_dimensions, variable_values
+from panelwise.session import work_dir
 from panelwise.sources import forms as formdefs
 from panelwise.sources.tables import DEMOGRAPHICS, FORMS, QUESTIONNAIRE_FORMS, SCREEN, WELLBEING, read_table
 
@@ -106,6 +107,7 @@ def period_query(
     min_n: int = aggregate.MIN_N,
 ) -> DataFrame:
     """Mean and n per variable and year by ``dims``, deduplicated, harmonised and suppressed."""
+    work_dir(spark)
     v = _with_dims(spark, base_dir, _values(spark, base_dir, school=school), list(dims), school)
     return aggregate.period_cells(v, _limits(spark, base_dir), list(dims), min_n)
 
@@ -114,6 +116,7 @@ def slice_response(
     spark: SparkSession, base_dir: str, dims: tuple[str, ...] = ("d_sex",), school: str | None = None
 ) -> DataFrame:
     """The nested query response: per variable, per period, a slice with notes, versions and cells."""
+    work_dir(spark)
     v = _with_dims(spark, base_dir, _values(spark, base_dir, school=school), list(dims), school)
     return aggregate.slice_response(v, _limits(spark, base_dir), list(dims))
 
