@@ -44,31 +44,34 @@ def small_n_status(cell_table: DataFrame, min_n: int = MIN_N) -> DataFrame:
     ).withColumn("suppressed", F.col("smallest_n") < min_n)
 
 
-def version_cells(values: DataFrame, dims: list[str]) -> DataFrame:
+def version_cells(values: DataFrame, dims: list[str], scope: tuple[str, ...] = ()) -> DataFrame:
     """Count and sum of kept values per (variable, period_id, form_id, field, version, dims...).
 
     This is the only pass over row-level values the period query needs: the
     version rescale is linear (x -> alpha * x + beta), so harmonised cell means
     follow from these per-version counts and sums.
     """
-    return values.groupBy(*SLICE, "form_id", "field", "version", *dims).agg(
+    return values.groupBy(*scope, *SLICE, "form_id", "field", "version", *dims).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")
     )
 
 
-def _harmonised_cells(vcells: DataFrame, limits: DataFrame, dims: list[str]) -> tuple[DataFrame, DataFrame]:
+def _harmonised_cells(
+    vcells: DataFrame, limits: DataFrame, dims: list[str], scope: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Cells on the reference scale and the per-slice incompatibility flag, from per-version sums."""
+    slice_keys = (*scope, *SLICE)
     counts = (
         vcells.filter(F.col("version").isNotNull())
-        .groupBy(*SLICE, "form_id", "field", "version")
+        .groupBy(*slice_keys, "form_id", "field", "version")
         .agg(F.sum("n").alias("n"))
     )
     ranked = counts.withColumn(
-        "rn", F.row_number().over(Window.partitionBy(*SLICE).orderBy(F.col("n").desc(), F.col("version").asc()))
+        "rn", F.row_number().over(Window.partitionBy(*slice_keys).orderBy(F.col("n").desc(), F.col("version").asc()))
     )
     lim = limits.select("form_id", "field", "version", "min_value", "max_value")
     checked = ranked.join(lim, ["form_id", "field", "version"], "left")
-    slices = checked.groupBy(*SLICE).agg(
+    slices = checked.groupBy(*slice_keys).agg(
         F.min(F.when(F.col("rn") == 1, F.col("version"))).alias("reference"),
         F.count(F.lit(1)).alias("nv"),
         F.max(F.col("min_value").isNull() | F.col("max_value").isNull()).alias("lacks"),
@@ -78,7 +81,7 @@ def _harmonised_cells(vcells: DataFrame, limits: DataFrame, dims: list[str]) ->
     )
     own_lim = lim.select("form_id", "field", "version", F.col("min_value").alias("a"), F.col("max_value").alias("b"))
     v = (
-        vcells.join(slices.select(*SLICE, "reference"), list(SLICE), "left")
+        vcells.join(slices.select(*slice_keys, "reference"), list(slice_keys), "left")
         .join(own_lim, ["form_id", "field", "version"], "left")
         .join(ref_lim, ["form_id", "field", "reference"], "left")
     )
@@ -91,11 +94,11 @@ def _harmonised_cells(vcells: DataFrame, limits: DataFrame, dims: list[str]) ->
     beta = F.when(keep, F.lit(0.0)).when(F.col("a") == F.col("b"), F.col("c")).otherwise(
         F.col("c") - F.col("a") * (F.col("d") - F.col("c")) / (F.col("b") - F.col("a"))
     )
-    cells_ = v.groupBy(*SLICE, *dims).agg(
+    cells_ = v.groupBy(*slice_keys, *dims).agg(
         (F.sum(alpha * F.col("s") + beta * F.col("n")) / F.sum("n")).alias("mean"),
         F.sum("n").alias("n"),
     )
-    incompatible = slices.select(*SLICE, ((F.col("nv") > 1) & F.col("lacks")).alias("incompatible"))
+    incompatible = slices.select(*slice_keys, ((F.col("nv") > 1) & F.col("lacks")).alias("incompatible"))
     return cells_, incompatible
 
 
@@ -115,25 +118,32 @@ def period_cells(values: DataFrame, limits: DataFrame, dims: list[str], min_n: i
     return cells_from_versions(vcells, limits, dims, min_n)
 
 
-def cells_from_versions(vcells: DataFrame, limits: DataFrame, dims: list[str], min_n: int = MIN_N) -> DataFrame:
-    """The flat period result from per-version counts and sums (see ``period_cells``)."""
-    c, incompatible = _harmonised_cells(vcells, limits, dims)
-    smallest = F.min("n").over(Window.partitionBy(*SLICE))
-    c = c.withColumn("smallest_n", smallest).join(incompatible, list(SLICE), "left")
+def cells_from_versions(
+    vcells: DataFrame, limits: DataFrame, dims: list[str], min_n: int = MIN_N, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """The flat period result from per-version counts and sums (see ``period_cells``).
+
+    ``scope`` columns (e.g. school) split every slice further: each scope value
+    gets its own reference version, compatibility check and suppression.
+    """
+    slice_keys = (*scope, *SLICE)
+    c, incompatible = _harmonised_cells(vcells, limits, dims, scope)
+    smallest = F.min("n").over(Window.partitionBy(*slice_keys))
+    c = c.withColumn("smallest_n", smallest).join(incompatible, list(slice_keys), "left")
     reason = (
         F.when(F.coalesce(F.col("incompatible"), F.lit(False)), F.lit("incompatible-version"))
         .when(F.col("smallest_n") < min_n, F.lit("small-n"))
     )
     c = c.withColumn("reason", reason)
     published = c.filter(F.col("reason").isNull()).select(
-        *SLICE, *dims, "mean", "n", F.lit(False).alias("suppressed"), F.col("reason")
+        *slice_keys, *dims, "mean", "n", F.lit(False).alias("suppressed"), F.col("reason")
     )
     withheld = (
         c.filter(F.col("reason").isNotNull())
-        .groupBy(*SLICE)
+        .groupBy(*slice_keys)
         .agg(F.first("reason").alias("reason"))
         .select(
-            *SLICE,
+            *slice_keys,
             *[F.lit(None).cast(vcells.schema[d].dataType).alias(d) for d in dims],
             F.lit(None).cast("double").alias("mean"),
             F.lit(None).cast("bigint").alias("n"),

@@ -169,3 +169,36 @@ def current_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 def codebook(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every question of every form version with order, type, constraint, requirement and label."""
     return formdefs.codebook(read_table(spark, base_dir, "form_definitions"))
+
+
+def precompute_school_results(
+    spark: SparkSession,
+    base_dir: str,
+    store_dir: str | None = None,
+    dims: tuple[str, ...] = ("d_sex",),
+    dataset_version: str | None = None,
+    api_version: str = "dev",
+) -> DataFrame:
+    """The period query of every registered school, stored under each school query's entity tag.
+
+    One job computes all schools: school is an extra slice key, so every
+    school's slices get their own reference version, compatibility check and
+    suppression. Rows are written partitioned by entity tag (the key
+    'school_id=N&d=<dims>' hashed with the dataset and API versions), which is
+    what a request with a matching tag reads instead of computing.
+    """
+    from panelwise.operators.audit import entity_tag
+    from panelwise.plans.snapshot import dataset_version_table
+    from panelwise.session import scratch_path
+
+    work_dir(spark)
+    schools = read_table(spark, base_dir, "schools").select("school_id", F.col("name").alias("school"))
+    v = _with_dims(spark, base_dir, _values(spark, base_dir), list(dims)).join(schools, "school")
+    vcells = aggregate.version_cells(v, list(dims), scope=("school_id",)).checkpoint(eager=True)
+    flat = aggregate.cells_from_versions(vcells, _limits(spark, base_dir), list(dims), scope=("school_id",))
+    version = dataset_version or dataset_version_table(spark, base_dir).first()["dataset_version"]
+    key = F.concat(F.lit("school_id="), F.col("school_id").cast("string"), F.lit("&d=" + ",".join(sorted(dims))))
+    out = flat.withColumn("key", key).withColumn("etag", entity_tag(key, version, api_version))
+    path = store_dir or scratch_path(spark, "school-results")
+    out.write.mode("errorifexists").partitionBy("etag").parquet(path)
+    return spark.read.parquet(path)

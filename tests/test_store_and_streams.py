@@ -90,3 +90,16 @@ def test_stream_audit_writes_each_request_once(spark, tiny):
     log = spark.read.parquet(table_path(tiny, "request_log"))
     want = audit.audit_requests(log).select("request_id")
     assert got.count() == want.count() == got.select("request_id").distinct().count()
+
+
+def test_precomputed_school_results_equal_single_school_queries(spark, tiny):
+    from panelwise.plans import analytics
+
+    stored = analytics.precompute_school_results(spark, tiny, store_dir=tempfile.mkdtemp(prefix="results-") + "/r")
+    schools = spark.read.parquet(table_path(tiny, "schools")).select("school_id", "name").collect()
+    cols = ["variable", "period_id", "d_sex", "mean", "n", "suppressed", "reason"]
+    for row in schools:
+        mine = stored.filter(F.col("school_id") == row["school_id"]).select(*cols)
+        alone = analytics.period_query(spark, tiny, school=row["name"]).select(*cols)
+        assert normalise_rows(mine.collect()) == normalise_rows(alone.collect())
+    assert stored.select("school_id", "etag").distinct().count() == stored.select("school_id").distinct().count()
