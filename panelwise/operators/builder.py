@@ -89,3 +89,43 @@ def top_per_school(wide: DataFrame, k: int = 2, tag: str = "joiner") -> DataFram
     return pupils.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "school", F.col("rank").cast("int").alias("rank"), "uid"
     )
+
+
+def split_lines(wide: DataFrame, shift_items: list[str], stress_items: list[str]) -> DataFrame:
+    """Each wide line as per-form records (wellbeing, mood screen, demographics), all text.
+
+    Wellbeing items in ``shift_items`` move down by one to the 0-based range and
+    ``stress_items`` are rescaled from 0..3 to 0..4 (half to even); other items
+    are copied. Every record gets the deterministic instance id of its uid,
+    form and wave. Fields a form lacks are null in the union.
+    """
+    base = ["line_no", "uid", "school", "wave"]
+    wellbeing_items = [c for c in wide.columns if c.startswith("bw_")]
+    wb = wide.select(
+        *base,
+        F.lit("wellbeing_survey").alias("form_id"),
+        record_instance_id("uid", "wellbeing_survey", "wave").alias("instance_id"),
+        *[
+            (shift_value(F.col(c), -1) if c in shift_items else rescale_value(F.col(c), 3, 4) if c in stress_items else F.col(c)).alias(c)
+            for c in wellbeing_items
+        ],
+    )
+    screen = wide.select(
+        *base,
+        F.lit("mood_screen").alias("form_id"),
+        record_instance_id("uid", "mood_screen", "wave").alias("instance_id"),
+        *[c for c in wide.columns if c.startswith("phq9_")],
+    )
+    demo = wide.select(
+        *base,
+        F.lit("demographics").alias("form_id"),
+        record_instance_id("uid", "demographics", "wave").alias("instance_id"),
+        "yearGroup",
+        "class",
+        "d_age",
+        F.col("sex").alias("d_sex"),
+        F.col("ethnicity").alias("d_ethnicity"),
+        "d_city",
+        "d_country",
+    )
+    return wb.unionByName(screen, allowMissingColumns=True).unionByName(demo, allowMissingColumns=True)

@@ -48,3 +48,8 @@ def rescale_int(spark: SparkSession, base_dir: str, old_max: int = 3, new_max: i
 def topk_per_group(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Per school the first ``k`` pupils in stable hash order."""
     return ops.top_per_school(_wide(spark, base_dir), k)
+
+
+def split_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each wide line split into wellbeing, mood-screen and demographics records with adjusted scales."""
+    return ops.split_lines(_wide(spark, base_dir), WELLBEING_ITEMS, STRESS_ITEMS)

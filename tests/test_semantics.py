@@ -190,3 +190,16 @@ def test_pair_all_is_complete(spark):
     right = spark.createDataFrame([(j,) for j in range(7)], "school_id long")
     got = {tuple(r) for r in entities.pair_all(left, right, buckets=3).collect()}
     assert got == {(i, j) for i in range(5) for j in range(7)}
+
+
+def test_split_lines(spark):
+    cols = ["uid", "wave", "school", "yearGroup", "class", "sex", "ethnicity", "d_age", "d_city", "d_country", "bw_wbeing_1", "bw_stress_1", "bw_selfest_1", "phq9_1"]
+    # one made-up wide line
+    df = spark.createDataFrame([(7, "U-1", "2", "S", "9", "9A", "F", "Other", "13.4", "C", "X", "3.0", "3", "4", "1")], ["line_no"] + cols)
+    got = {r["form_id"]: r for r in builder.split_lines(df, ["bw_wbeing_1"], ["bw_stress_1"]).collect()}
+    assert set(got) == {"wellbeing_survey", "mood_screen", "demographics"}
+    wb = got["wellbeing_survey"]
+    assert (wb["bw_wbeing_1"], wb["bw_stress_1"], wb["bw_selfest_1"], wb["phq9_1"]) == ("2", "4", "4", None)
+    assert got["mood_screen"]["phq9_1"] == "1" and got["demographics"]["d_sex"] == "F"
+    want_id = "uuid:" + hashlib.sha256("U-1||wellbeing_survey||2".encode()).hexdigest()[:32]
+    assert wb["instance_id"] == want_id
