@@ -27,7 +27,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 PASSAGE_WORDS = 4
 LEAST_GRAMS = 40
-PATIENCE = 5e-3
+PATIENCE = 2e-2
 TRAINING_ROWS = 3000
 REJECT_SCORE = 0.3
 
@@ -87,12 +87,21 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return running[bounds[1:]] - running[bounds[:-1]]
 
 
+def _logits(model: SubwordModel, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Log odds of each passage, twenty thousand passages at a time."""
+    margins, out = model.margins(), []
+    for low in range(0, len(bounds) - 1, 20_000):
+        part = bounds[low : low + 20_001]
+        out.append(_sums(margins[ids[part[0] : part[-1]]], part - part[0]) / np.maximum(np.diff(part), LEAST_GRAMS))
+    return np.concatenate([*out, np.zeros(0)]) + model.bias[1] - model.bias[0]
+
+
 def worst_logits(texts: pa.Array, model: SubwordModel) -> np.ndarray:
     """The highest logit among each text's passages; a text without words gets that of an empty passage."""
-    margins, bias, out = model.margins(), model.bias[1] - model.bias[0], []
+    bias, out = model.bias[1] - model.bias[0], []
     for chunk in w.chunks(texts):
         ids, bounds, passages = subwords(chunk)
-        logit = _sums(margins[ids], bounds) / np.maximum(np.diff(bounds), LEAST_GRAMS) + bias
+        logit = _logits(model, ids, bounds)
         worst = np.full(len(chunk), bias)
         full = np.flatnonzero(np.diff(passages))
         if len(full):
@@ -137,8 +146,13 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
         parts.append((ids, np.diff(bounds)))
         owners.append(np.repeat(np.arange(len(chunk)) + offset, np.diff(passages)))
         offset += len(chunk)
-    ids, owner = np.concatenate([p[0] for p in parts]), np.concatenate(owners)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([p[1] for p in parts]))])
+    owner = np.concatenate(owners)
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([sizes for _, sizes in parts]))])
+    ids, end = np.empty(bounds[-1], dtype=np.uint32), bounds[-1]
+    while parts:  # each part is freed once it is copied, so the n-grams are held only once
+        part = parts.pop()[0]
+        ids[end - len(part) : end] = part
+        end -= len(part)
     size = np.maximum(np.diff(bounds), LEAST_GRAMS)
     label = truth[owner]
     slopes = np.full(BUCKETS, PATIENCE)
@@ -162,7 +176,7 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
                 model.layer[:, 0] += 0.02 * averaged
                 model.bias[1] -= 0.05 * error.mean()
         if number + 1 < rounds:
-            logit = _sums(model.margins()[ids], bounds) / size + model.bias[1]
+            logit = _logits(model, ids, bounds)
             worst = np.full(len(truth), -np.inf)
             np.maximum.at(worst, owner, logit)
             label = truth[owner] * ((logit > 0) | (logit == worst[owner]))
