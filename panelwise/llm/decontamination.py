@@ -108,7 +108,10 @@ class SeedIndex:
         owner = np.searchsorted(ends, first, side="right")
         hit, begin = np.unique(owner, return_index=True)
         last = first[np.append(begin[1:], len(first)) - 1] + window[hit] if len(hit) else first
-        begin = first[begin]
+        # Replaced words at either edge do not belong to the passage.
+        same = np.flatnonzero(equal)
+        begin = same[np.searchsorted(same, first[begin])] if len(hit) else first
+        last = same[np.searchsorted(same, last) - 1] + 1 if len(hit) else last
         return np.stack([text[hit], item[hit], place[begin] - found.offsets[text[hit]], last - begin, running[last] - running[begin]])
 
 

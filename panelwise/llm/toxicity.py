@@ -110,6 +110,22 @@ def worst_logits(texts: pa.Array, model: SubwordModel) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
+def usual_logits(texts: pa.Array, model: SubwordModel, least: float) -> np.ndarray:
+    """The median logit of each text's passages above ``least``; the highest one where none is.
+
+    Scores calibrated on it catch texts with a single insult as well as those with many.
+    """
+    out = []
+    for chunk in w.chunks(texts):
+        ids, bounds, passages = subwords(chunk)
+        logit = _logits(model, ids, bounds)
+        for low, high in zip(passages[:-1], passages[1:], strict=True):
+            mine = logit[low:high]
+            raised = mine[mine > least]
+            out.append(np.median(raised) if len(raised) else mine.max(initial=-10.0))
+    return np.array(out)
+
+
 def calibrate(logits: np.ndarray, truth: np.ndarray, share: float) -> tuple[float, float]:
     """Slope and offset that turn logits into the log odds of label 1, given its share among all texts."""
     weight = np.where(truth == 1, share / max(truth.mean(), 1e-9), (1 - share) / max(1 - truth.mean(), 1e-9))
@@ -159,7 +175,7 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
     chosen = np.flatnonzero((label == 1) | (rng.random(len(label)) < 0.2))
     for number in range(rounds):
         for _ in range(epochs):
-            for picked in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 2048)):
+            for picked in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 2048, min(60, len(chosen) // 64))):
                 lengths = np.diff(bounds)[picked]
                 ends = np.cumsum(lengths)
                 take = np.arange(ends[-1]) - np.repeat(ends - lengths - bounds[picked], lengths)
@@ -182,7 +198,10 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
             label = truth[owner] * ((logit > 0) | (logit == worst[owner]))
             hard = logit > np.quantile(logit[label == 0], 0.95)
             chosen = np.flatnonzero((label == 1) | hard | (rng.random(len(label)) < 0.05))
-    model.scale = calibrate(worst_logits(pa.array(kept_back, type=pa.large_string()), model), every[back], share)
+    kept_back = pa.array(kept_back, type=pa.large_string())
+    worst = worst_logits(kept_back, model)
+    typical = usual_logits(kept_back, model, np.quantile(worst[every[back] == 0], 0.99))
+    model.scale = calibrate(np.where(every[back] == 1, typical, worst), every[back], share)
     return model
 
 

@@ -107,7 +107,8 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     for level in range(1, LEVELS + 1):
         branches = _merge(_widen(branches, level).checkpoint(), level).checkpoint()
     total = branches.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()
-    share = F.lit(((total["b"] or 0) + 0.5) / ((total["l"] or 0) + 1.0))
+    # At most one half, so that no template is rejected without any labelled page of its host.
+    share = F.lit(min(0.5, ((total["b"] or 0) + 0.5) / ((total["l"] or 0) + 1.0)))
     for level in range(LEVELS + 1):
         above = F.slice("parts", 1, level)
         sums = branches.groupBy("host", above.alias("above")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
