@@ -150,8 +150,8 @@ def materialize_rows(records: dict[str, DataFrame]) -> DataFrame:
         parts.append(df.select(*KEYS, "form_id", "version", "submission_id", "created_at", *renamed))
     stacked = union_all(parts)
     aggs = [F.max("created_at").alias("created_at")]
-    for form in FORMS:
-        for n, t in form.fields:
+    for form in sorted(FORMS, key=lambda f: not f.demographic):
+        for n, _ in form.fields:
             name = analytic_name(form, n)
             value = F.col(name) if form.demographic else F.col(name).cast("double")
             aggs.append(latest_of(value, name, carry=()))

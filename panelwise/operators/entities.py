@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.hashing import sha256_hex
+from panelwise.session import work_dir
 
 KINDS = ("geographical", "statistical")
 
@@ -119,7 +120,9 @@ def dense_ids(df: DataFrame, order_col: str, start: F.Column) -> DataFrame:
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col).withColumn(
         "_part", F.spark_partition_id()
     )
-    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    # Stored, since a second run of the sampled range partitioning could divide the rows otherwise.
+    work_dir(df.sparkSession)
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col))).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -18,7 +18,7 @@ def version_limit_maps(limits: DataFrame) -> DataFrame:
 def validate_records(records: DataFrame, form: Form, known_versions: DataFrame, limits: DataFrame) -> DataFrame:
     """One row per distinct record of ``form``: valid and the sorted distinct reasons it is not."""
     versions = known_versions.select("form_id", "version").distinct().withColumn("known", F.lit(True))
-    df = records.dropDuplicates(["submission_id"]).join(versions, ["form_id", "version"], "left").join(
+    df = records.join(versions, ["form_id", "version"], "left").join(
         version_limit_maps(limits), ["form_id", "version"], "left"
     )
     out_of_range = F.lit(False)
@@ -38,6 +38,7 @@ def validate_records(records: DataFrame, form: Form, known_versions: DataFrame,
         F.when(out_of_range, F.lit("out_of_range")),
     )
     clean = F.array_sort(F.array_distinct(F.filter(reasons, lambda r: r.isNotNull())))
-    return df.select("form_id", "submission_id", clean.alias("reasons")).select(
+    judged = df.select("form_id", "submission_id", clean.alias("reasons")).dropDuplicates(["submission_id"])
+    return judged.select(
         "form_id", "submission_id", (F.size("reasons") == 0).alias("valid"), "reasons"
     )

@@ -30,7 +30,7 @@ def available_variables(spark: SparkSession, base_dir: str, with_totals: bool =
         names = [f.name for f in schema.fields if is_variable_name(f.name)]
         out += [(f"{form.form_id}__{n}", n, form.form_id) for n in names]
         if with_totals and form is WELLBEING:
-            for scale, items in wellbeing_scales(names).items():
+            for scale in (s for s, items in wellbeing_scales(names).items() if len(items) > 1):
                 raw = f"bw_{scale}_total"
                 out.append((f"{form.form_id}__{raw}", raw, form.form_id))
     return out
@@ -81,7 +81,7 @@ class Filter:
             "lte": lambda c, v: c <= v,
             "in": lambda c, v: c.isin(list(v)),
         }
-        return F.coalesce(ops[self.op](col, F.lit(self.value) if self.op != "in" else self.value), F.lit(False))
+        return ops[self.op](col, F.lit(self.value) if self.op != "in" else self.value)
 
 
 DEFAULT_FILTERS = (

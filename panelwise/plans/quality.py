@@ -45,8 +45,7 @@ def changed_forms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def respondent_reach_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct pupils (HyperLogLog++) and exact distinct records per school and year."""
-    df = with_known_keys(form_records(spark, base_dir, WELLBEING))
-    return df.groupBy("school", "period_id").agg(
-        F.approx_count_distinct("uid", rsd).alias("pupils"),
-        F.count_distinct("submission_id").alias("records"),
+    df = with_known_keys(form_records(spark, base_dir, WELLBEING)).select("submission_id", "uid", "school", "period_id")
+    return df.dropDuplicates(["submission_id"]).groupBy("school", "period_id").agg(
+        F.approx_count_distinct("uid", rsd).alias("pupils"), F.count("*").alias("records")
     )

@@ -242,7 +242,15 @@ SCOPE_USER_ACCESS_SQL = (
     "JOIN schools s ON s.school_id = m.school_id WHERE a.is_active AND NOT a.is_admin"
 )
 
+FREQ_PIVOT_SQL = (
+    f"WITH kept AS ({_KEPT_ALL}), counts AS (SELECT variable, CAST(value AS INTEGER) AS answer, period_id, count(*) AS n FROM kept GROUP BY ALL) "
+    "SELECT a.variable, a.answer, p.period_id, CASE WHEN c.n >= 5 THEN c.n END AS n "
+    "FROM (SELECT DISTINCT variable, answer FROM counts) a JOIN (SELECT DISTINCT variable, period_id FROM counts) p USING (variable) "
+    "LEFT JOIN counts c ON c.variable = a.variable AND c.answer = a.answer AND c.period_id = p.period_id"
+)
+
 ORACLES: dict[str, str] = {
+    "freq_pivot": FREQ_PIVOT_SQL,
     "parse_created_at": PARSE_CREATED_AT_SQL,
     "derive_period": DERIVE_PERIOD_SQL,
     "dedupe_latest": DEDUPE_LATEST_SQL,

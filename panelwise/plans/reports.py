@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators import aggregate
-from panelwise.operators.records import KEYS, distinct_records, form_records, key_dimensions, variable_values
+from panelwise.operators.records import distinct_records, form_records, key_dimensions, union_all, variable_values
 from panelwise.plans.analytics import period_query
+from panelwise.session import work_dir
 from panelwise.sources import forms as formdefs
-from panelwise.sources.tables import DEMOGRAPHICS, WELLBEING, read_table
+from panelwise.sources.tables import DEMOGRAPHICS, FORMS, QUESTIONNAIRE_FORMS, WELLBEING, read_table
 
 
-def _wellbeing(spark, base_dir, fields=None, school=None) -> DataFrame:
-    records = {WELLBEING.form_id: form_records(spark, base_dir, WELLBEING)}
+def _wellbeing(spark, base_dir, fields=None, school=None, schools: DataFrame | None = None) -> DataFrame:
+    """Kept wellbeing answers; ``schools`` (column school) limits the records before they are collapsed."""
+    records = form_records(spark, base_dir, WELLBEING)
+    records = {WELLBEING.form_id: records if schools is None else records.join(schools, "school", "left_semi")}
     f = {WELLBEING.form_id: fields} if fields else None
     return variable_values(records, (WELLBEING,), school=school, fields=f)
 
@@ -74,7 +75,7 @@ def neighbor_comparison(spark: SparkSession, base_dir: str, school_id: int | Non
         schools.filter(F.col("school_id") == focus).select("school_id")
     ).distinct()
     group = schools.join(ids, "school_id").select("school_id", F.col("name").alias("school"))
-    values = _wellbeing(spark, base_dir, fields=[item]).join(group, "school")
+    values = _wellbeing(spark, base_dir, fields=[item], schools=group).join(group, "school")
     return values.groupBy("school_id", F.col("school").alias("name"), "period_id").agg(
         F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n")
     ).withColumn("is_focus", F.col("school_id") == focus)
@@ -88,22 +89,20 @@ def scope_school(spark: SparkSession, base_dir: str, school_id: int | None = Non
     return distinct_records(records.join(names, "school")).select("submission_id")
 
 
-PHASE_PREFIX = re.compile(r"^(baseline|comparison|change)_(.+)$")
+PHASES = ("baseline", "comparison", "change")
 
 
-def humanize(c: Column) -> Column:
-    """camelCase and snake_case to words with capitalised word starts (the rest kept)."""
-    spaced = F.regexp_replace(F.regexp_replace(c, r"([a-z0-9])([A-Z])", "$1 $2"), "_", " ")
-    words = F.split(F.trim(F.regexp_replace(spaced, r"\s+", " ")), " ")
-    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 20))), " ")
+def plain_label(name: Column) -> Column:
+    """Label of a column that no form definition describes: its name as words."""
+    return F.initcap(F.translate(name, "_", " "))
 
 
 def column_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display labels of every analytic column key: 'Form title: question label'.
 
     Labels come from the current form definitions (form title and the body
-    label of each field); keys without a label are humanised. Phase-prefixed
-    keys (baseline_, comparison_, change_) get the phase as a leading word.
+    label of each field); keys without a label show their name. Keys of a
+    comparison of two times (baseline_, comparison_, change_) name it in brackets.
     """
     defs = read_table(spark, base_dir, "form_definitions")
     titles = formdefs.form_titles(defs)
@@ -115,8 +114,8 @@ def column_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("form_id") == DEMOGRAPHICS.form_id, F.col("field")).otherwise(
             F.concat_ws("__", "form_id", "field")
         ).alias("key"),
-        F.coalesce(F.col("title"), humanize(F.col("form_id"))).alias("form_label"),
-        F.coalesce(F.col("label"), humanize(F.col("field"))).alias("field_label"),
+        F.coalesce(F.col("title"), plain_label(F.col("form_id"))).alias("form_label"),
+        F.coalesce(F.col("label"), plain_label(F.col("field"))).alias("field_label"),
     )
     plain = base.select(
         "key",
@@ -125,28 +124,58 @@ def column_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("label"),
     )
     phased = plain.select(
-        F.explode(F.array(*[F.lit(p) for p in ("baseline", "comparison", "change")])).alias("phase"), "key", "label"
+        F.explode(F.array(*map(F.lit, PHASES))).alias("phase"), "key", "label"
     ).select(
-        F.concat_ws("_", "phase", "key").alias("key"), F.concat(humanize(F.col("phase")), F.lit(": "), F.col("label")).alias("label")
+        F.concat_ws("_", "phase", "key").alias("key"), F.format_string("%s (%s)", "label", "phase").alias("label")
     )
     return plain.unionByName(phased)
 
 
+def _all_periods(spark: SparkSession, base_dir: str, variables: DataFrame) -> DataFrame:
+    """Each variable with every academic year found in any form's records."""
+    found = [form_records(spark, base_dir, form).select("period_id") for form in FORMS]
+    years = union_all(found).filter(F.col("period_id").isNotNull()).distinct().orderBy("period_id").collect()
+    return variables.withColumn("period_id", F.explode(F.array(*[F.lit(y["period_id"]) for y in years]).cast("array<string>")))
+
+
+def period_series(spark: SparkSession, base_dir: str, min_n: int = aggregate.MIN_N) -> DataFrame:
+    """The main chart's lines: each variable's mean in every academic year, null where absent or withheld."""
+    flat = period_query(spark, base_dir, (), min_n=min_n)
+    lines = _all_periods(spark, base_dir, flat.select("variable").distinct())
+    return lines.join(flat.select("variable", "period_id", "mean"), ["variable", "period_id"], "left")
+
+
+def freq_pivot(spark: SparkSession, base_dir: str, min_n: int = aggregate.MIN_N) -> DataFrame:
+    """How many pupils gave each answer to each question, for every year in which the question was answered.
+
+    Answers count as stored. ``n`` is null where fewer than ``min_n`` pupils gave the answer that year.
+    """
+    records = {form.form_id: form_records(spark, base_dir, form) for form in QUESTIONNAIRE_FORMS}
+    work_dir(spark)
+    kept = variable_values(records, QUESTIONNAIRE_FORMS)
+    counts = kept.groupBy("variable", F.col("value").cast("int").alias("answer"), "period_id").agg(F.count("*").alias("n")).checkpoint()
+    grid = counts.select("variable", "answer").distinct().join(counts.select("variable", "period_id").distinct(), "variable")
+    full = grid.join(counts, ["variable", "answer", "period_id"], "left")
+    return full.select("variable", "answer", "period_id", F.when(F.col("n") >= min_n, F.col("n")).alias("n"))
+
+
 def export_result_csv(spark: SparkSession, base_dir: str, dims: tuple[str, ...] = ("d_sex",)) -> DataFrame:
     """Rows of the period query export: Variable, Period, dimensions, Mean (2 decimals), N.
 
     A withheld slice gives one row with blank dimensions, Mean 'SUPPRESSED' and
-    N 0. Variables carry their display label.
+    N 0; so does a year without any answer to the variable, with a blank Mean.
+    Variables carry their display label.
     """
     flat = period_query(spark, base_dir, dims)
+    flat = _all_periods(spark, base_dir, flat.select("variable").distinct()).join(flat, ["variable", "period_id"], "left")
     labels = column_labels(spark, base_dir).select(F.col("key").alias("variable"), F.col("label"))
     rows = flat.join(labels, "variable", "left")
     return rows.select(
         F.coalesce(F.col("label"), F.col("variable")).alias("Variable"),
         F.col("period_id").alias("Period"),
         *[F.when(F.col("suppressed"), F.lit("")).otherwise(F.coalesce(F.col(d).cast("string"), F.lit(""))).alias(d) for d in dims],
-        F.when(F.col("suppressed"), F.lit("SUPPRESSED")).otherwise(F.format_string("%.2f", F.col("mean"))).alias("Mean"),
-        F.when(F.col("suppressed"), F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("N"),
+        F.when(F.col("suppressed"), F.lit("SUPPRESSED")).when(F.col("n").isNull(), F.lit("")).otherwise(F.format_string("%.2f", "mean")).alias("Mean"),
+        F.when(F.col("suppressed"), F.lit(0)).otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("N"),
     )
 
 
