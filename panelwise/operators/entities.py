@@ -17,13 +17,14 @@ from panelwise.session import work_dir
 KINDS = ("geographical", "statistical")
 
 
-def pair_all(left: DataFrame, right: DataFrame, buckets: int = 64) -> DataFrame:
-    """Every row of ``left`` with every row of ``right`` as a bucketed equi-join.
+def pair_all(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` with every row of ``right``, for results that are defined as all pairs.
 
     ``left`` rows are hashed into buckets and each ``right`` row is replicated
-    once per bucket, so the product is split over ``buckets`` join keys and
-    no single task receives it whole.
+    once per bucket. There are four buckets per shuffle partition, so the
+    product is spread over all tasks.
     """
+    buckets = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lb = left.withColumn("_bucket", F.pmod(F.xxhash64(*left.columns), F.lit(buckets)))
     rb = right.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return lb.join(rb, "_bucket").drop("_bucket")

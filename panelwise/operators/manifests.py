@@ -33,15 +33,16 @@ def normalized_instance_id(c: Column) -> Column:
 
 def seed_phase_counts(manifest: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Per manifest file: total rows, rows already present, distinct ids still to submit, empty ids."""
-    m = manifest.select("csv_file", normalized_instance_id(F.col("instance_id")).alias("id"))
+    # Counted per file and id first: however many rows lack an id, one row per file is joined for them.
+    m = manifest.groupBy("csv_file", normalized_instance_id(F.col("instance_id")).alias("id")).agg(F.count("*").alias("n"))
     ids = existing_ids.select(F.col("submission_id").alias("id")).distinct().withColumn("present", F.lit(True))
     tagged = m.join(ids, "id", "left")
     present = F.col("present").isNotNull()
     return tagged.groupBy("csv_file").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.sum(F.when(present, 1).otherwise(0)).cast("bigint").alias("existing"),
-        F.count_distinct(F.when(~present & (F.col("id") != ""), F.col("id"))).cast("bigint").alias("to_submit"),
-        F.sum(F.when(F.col("id") == "", 1).otherwise(0)).cast("bigint").alias("skipped_empty"),
+        F.sum("n").alias("total"),
+        F.sum(F.when(present, F.col("n")).otherwise(0)).cast("bigint").alias("existing"),
+        F.count(F.when(~present & (F.col("id") != ""), 1)).alias("to_submit"),
+        F.sum(F.when(F.col("id") == "", F.col("n")).otherwise(0)).cast("bigint").alias("skipped_empty"),
     )
 
 

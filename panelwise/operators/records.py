@@ -157,11 +157,12 @@ def variable_values(
     forms: tuple[Form, ...],
     school: str | None = None,
     fields: dict[str, list[str]] | None = None,
+    carry: tuple[str, ...] = META,
 ) -> DataFrame:
     """Query-time values: per variable (form__field) and known key, the latest non-null answer.
 
-    Columns: uid, school, period_id, variable, form_id, field, value (double),
-    version, submission_id, created_at.
+    Columns: uid, school, period_id, variable, form_id, field, value (double)
+    and ``carry``: by default version, submission_id and created_at of the answer.
     """
     parts = []
     for form in forms:
@@ -169,8 +170,8 @@ def variable_values(
         if not names:
             continue
         df = with_known_keys(records[form.form_id], school)
-        wide = latest_per_field(df, KEYS, names, cast={n: "double" for n in names})
-        long = stack_fields(wide, KEYS, names, {n: "num" for n in names}, extra={"form_id": F.lit(form.form_id)})
+        wide = latest_per_field(df, KEYS, names, carry, cast={n: "double" for n in names})
+        long = stack_fields(wide, KEYS, names, {n: "num" for n in names}, {"form_id": F.lit(form.form_id)}, carry)
         parts.append(
             long.select(
                 *KEYS,
@@ -178,7 +179,7 @@ def variable_values(
                 "form_id",
                 "field",
                 F.col("num_value").alias("value"),
-                *META,
+                *carry,
             )
         )
     return union_all(parts)

@@ -74,10 +74,12 @@ def recompute_total(spark: SparkSession, base_dir: str, scale: str = "wbeing") -
 
 def _values(spark, base_dir, forms=QUESTIONNAIRE_FORMS, school=None, fields=None) -> DataFrame:
     records = {f.form_id: form_records(spark, base_dir, f) for f in forms}
-    return variable_values(records, forms, school=school, fields=fields)
+    return variable_values(records, forms, school=school, fields=fields, carry=("version",))
 
 
 def _with_dims(spark, base_dir, values: DataFrame, dims: list[str], school=None) -> DataFrame:
+    if not dims:
+        return values
     demo = key_dimensions(form_records(spark, base_dir, DEMOGRAPHICS), dims, school)
     return aggregate.attach_dimensions(values, demo)
 
@@ -193,12 +195,18 @@ def precompute_school_results(
 
     work_dir(spark)
     schools = read_table(spark, base_dir, "schools").select("school_id", F.col("name").alias("school"))
-    v = _with_dims(spark, base_dir, _values(spark, base_dir), list(dims)).join(schools, "school")
-    vcells = aggregate.version_cells(v, list(dims), scope=("school_id",)).checkpoint(eager=True)
+    v = _with_dims(spark, base_dir, _values(spark, base_dir), list(dims))
+    # Aggregated by school name first, so that only the small cells are joined on it.
+    vcells = aggregate.version_cells(v, list(dims), scope=("school",)).join(schools, "school").drop("school").checkpoint()
     flat = aggregate.cells_from_versions(vcells, _limits(spark, base_dir), list(dims), scope=("school_id",))
     version = dataset_version or dataset_version_table(spark, base_dir).first()["dataset_version"]
     key = F.concat(F.lit("school_id="), F.col("school_id").cast("string"), F.lit("&d=" + ",".join(sorted(dims))))
     out = flat.withColumn("key", key).withColumn("etag", entity_tag(key, version, api_version))
     path = store_dir or scratch_path(spark, "school-results")
-    out.write.mode("errorifexists").partitionBy("etag").parquet(path)
+    out.hint("rebalance", "etag").write.mode("errorifexists").partitionBy("etag").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_result(spark: SparkSession, store_dir: str, etag: str) -> DataFrame:
+    """The precomputed rows under an entity tag; only that tag's files are read. Empty if there are none."""
+    return spark.read.parquet(store_dir).filter(F.col("etag") == etag)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import entities as ops
 from panelwise.operators.records import union_all
-from panelwise.session import work_dir
+from panelwise.session import scratch_path, work_dir
 from panelwise.sources.tables import FORMS, read_table
 
 
@@ -55,17 +55,26 @@ def submission_schools(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_all([_t(spark, base_dir, f.table).select("school") for f in FORMS])
 
 
-def school_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """School names found in submissions that have no school record (the schools to register)."""
-    return ops.missing_school_names(submission_schools(spark, base_dir), _t(spark, base_dir, "schools"))
+def school_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registers schools that only submissions name; returns their names.
+
+    The enlarged schools, neighbors and memberships tables and the neighbour coverage are written to
+    ``out_dir`` (by default a new folder of the work folder), laid out like the landed tables.
+    """
+    out = out_dir or scratch_path(spark, "school-sync")
+    changes = sync_school_tables(spark, base_dir)
+    for table in ("schools", "neighbors", "memberships"):
+        _t(spark, base_dir, table).unionByName(changes[table]).write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
+    changes["coverage"].write.mode("errorifexists").parquet(f"{out}/coverage.parquet")
+    return changes["schools"].select("name")
 
 
 def sync_school_tables(spark: SparkSession, base_dir: str, seed: str = "0") -> dict[str, DataFrame]:
     """The full sync: new school rows, then neighbour top-up and admin grants over the enlarged set.
 
-    Returns the tables to append (schools, neighbors, memberships) and the
-    neighbour coverage after the changes. Running it again on its own output
-    adds nothing.
+    Returns the rows to append (schools, neighbors, memberships) and the
+    neighbour coverage after the changes. Only active admins are granted
+    schools. Running it again on its own output adds nothing.
     """
     work_dir(spark)
     schools = _t(spark, base_dir, "schools")
@@ -75,7 +84,7 @@ def sync_school_tables(spark: SparkSession, base_dir: str, seed: str = "0") -> d
     all_schools = schools.unionByName(new_schools)
     neighbors = _t(spark, base_dir, "neighbors")
     added_edges = ops.neighbor_topup(all_schools, neighbors, seed).withColumn("added_at", F.current_timestamp())
-    grants = ops.admin_grants(_t(spark, base_dir, "accounts"), _t(spark, base_dir, "memberships"), all_schools).withColumn(
+    grants = ops.admin_grants(_t(spark, base_dir, "accounts").filter("is_active"), _t(spark, base_dir, "memberships"), all_schools).withColumn(
         "granted_at", F.current_timestamp()
     )
     coverage = ops.neighbor_coverage(all_schools, neighbors.unionByName(added_edges))

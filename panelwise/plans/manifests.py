@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators import manifests as ops
@@ -51,10 +53,11 @@ class ManifestRefused(ValueError):
 
 
 def apply_backdates(spark: SparkSession, base_dir: str, out_dir: str, dry_run: bool = False) -> dict[str, int] | str:
-    """Refuse an empty or incomplete manifest; otherwise write all rewrites as one job (or count them).
+    """Refuse an empty or incomplete manifest; otherwise write the form tables with their times rewritten.
 
-    The rewrite is a single Spark write of the plan, so it lands whole or not
-    at all. A dry run reports manifest rows and matched submissions only.
+    The rewritten tables go to a new folder under ``out_dir``. It becomes the current one by a last
+    small write, so readers see all updates or none (see ``backdated_dir``). A dry run only reports
+    manifest rows and matched submissions.
     """
     manifest = _manifest(spark, base_dir)
     if manifest.isEmpty():
@@ -64,5 +67,27 @@ def apply_backdates(spark: SparkSession, base_dir: str, out_dir: str, dry_run: b
     plan = backdate_submissions(spark, base_dir)
     if dry_run:
         return {"manifest_rows": manifest.count(), "matched_submissions": plan.count()}
-    plan.write.mode("errorifexists").partitionBy("form_id").parquet(out_dir)
-    return out_dir
+    new = plan.select("form_id", "submission_id", *[instant_text(F.col(c)).alias(c) for c in ("new_created", "new_updated")])
+    folder = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    for form in FORMS:
+        mine = new.filter(F.col("form_id") == form.form_id).drop("form_id")
+        records = read_table(spark, base_dir, form.table)
+        times = {"submission_date": "new_created", "updated_at": "new_updated"}
+        system = F.col("system")
+        for field, column in times.items():
+            system = system.withField(field, F.coalesce(column, f"system.{field}"))
+        rewritten = records.join(mine, "submission_id", "left").withColumn("system", system)
+        rewritten.select(records.columns).write.parquet(f"{folder}/{form.table}.parquet")
+    done = spark.createDataFrame([(folder,)], "folder string").withColumn("at", F.current_timestamp())
+    done.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/finished")
+    return folder
+
+
+def instant_text(instant: Column) -> Column:
+    """An instant as the form server writes it: ISO-8601 in UTC with microseconds."""
+    return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def backdated_dir(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last finished rewrite under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/finished").agg(F.max_by("folder", "at")).first()[0]

@@ -18,7 +18,7 @@ def _wellbeing(spark, base_dir, fields=None, school=None, schools: DataFrame | N
     records = form_records(spark, base_dir, WELLBEING)
     records = {WELLBEING.form_id: records if schools is None else records.join(schools, "school", "left_semi")}
     f = {WELLBEING.form_id: fields} if fields else None
-    return variable_values(records, (WELLBEING,), school=school, fields=f)
+    return variable_values(records, (WELLBEING,), school=school, fields=f, carry=())
 
 
 def _dims(spark, base_dir, dims) -> DataFrame:
@@ -152,7 +152,7 @@ def freq_pivot(spark: SparkSession, base_dir: str, min_n: int = aggregate.MIN_N)
     """
     records = {form.form_id: form_records(spark, base_dir, form) for form in QUESTIONNAIRE_FORMS}
     work_dir(spark)
-    kept = variable_values(records, QUESTIONNAIRE_FORMS)
+    kept = variable_values(records, QUESTIONNAIRE_FORMS, carry=())
     counts = kept.groupBy("variable", F.col("value").cast("int").alias("answer"), "period_id").agg(F.count("*").alias("n")).checkpoint()
     grid = counts.select("variable", "answer").distinct().join(counts.select("variable", "period_id").distinct(), "variable")
     full = grid.join(counts, ["variable", "answer", "period_id"], "left")
