@@ -188,7 +188,8 @@ def near_duplicate_groups(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digest = F.when(F.length(F.trim("text")) > 0, F.unhex(F.md5("text"))).otherwise(F.encode(F.concat(F.lit("id:"), F.col("id").cast("string")), "utf-8"))
     marked = texts.select("id", digest.alias("digest"))
-    firsts = marked.groupBy("digest").agg(F.min("id").alias("first"))
+    # Stored, so that the join has a shuffle of its own, whose tasks Spark can split for a text with very many copies.
+    firsts = marked.groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
     members = marked.join(firsts, "digest").select("id", "first").checkpoint()
     distinct = texts.join(members.filter("id = first").select("id"), "id", "left_semi")
 
