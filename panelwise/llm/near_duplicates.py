@@ -10,13 +10,17 @@ cost about linear in the text and independent of the signature's length.
 
 Equal texts are reduced to one representative before the join. Within a bucket
 of few texts all pairs are compared; in a larger one every text is compared with
-the bucket's most central texts, so the number of pairs grows with the number of
-texts, not with its square. Links count only if the exact similarity of the two
-shingle sets reaches the threshold.
+the bucket's most central texts first, which joins most of the bucket to one group.
+Only the texts left outside that group then meet the whole bucket, and of these
+pairs only those whose texts share enough with any others to be similar at all.
+So no link that could join two groups is missed, and two texts of one group are
+hardly ever compared. Links count only if the exact similarity of the two shingle
+sets reaches the threshold.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -144,16 +148,20 @@ def _similar_batches(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
+def _shared_buckets(keyed: DataFrame) -> DataFrame:
+    """Rows (key, id, n) of all buckets with more than one id; n is the bucket's size."""
+    entries = keyed.select("id", F.explode("keys").alias("key"))
+    return entries.join(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
+
+
 def candidate_pairs(keyed: DataFrame, small: int = SMALL_BUCKET, hubs: int = HUBS) -> DataFrame:
-    """Pairs (a, b), a < b, to compare, from rows (id, keys).
+    """Pairs (a, b), a < b, to compare first, from rows (id, keys).
 
     Buckets of up to ``small`` ids give all their pairs. In larger ones each id meets the most
     central id of each of ``hubs`` parts of the bucket; an id is central if its buckets are large,
     as those of the least edited copy are.
     """
-    entries = keyed.select("id", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    entries = entries.join(buckets, "key")
+    entries = _shared_buckets(keyed)
     few = entries.filter(F.col("n") <= small).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     close = few.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")).filter("a < b")
 
@@ -169,6 +177,45 @@ def candidate_pairs(keyed: DataFrame, small: int = SMALL_BUCKET, hubs: int = HUB
     return close.union(wide).distinct()
 
 
+def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, runs): the distinct shingles of each text."""
+    for batch in batches:
+        for chunk in w.chunks(batch.column(1)):
+            runs, offsets = w.shingles(w.words(chunk), SHINGLE_WORDS)
+            sets = [np.unique(runs[low:high]) for low, high in itertools.pairwise(offsets)]
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), lists], ["id", "runs"])
+
+
+def remaining_pairs(keyed: DataFrame, texts: DataFrame, roots: DataFrame, threshold: float, small: int = SMALL_BUCKET) -> DataFrame:
+    """Pairs (a, b), a < b, of the larger buckets that could still join two groups.
+
+    ``roots`` holds the groups found so far as (node, root). Every id outside its bucket's largest
+    group meets the bucket's ids of all other groups. A pair's common shingles are at most those
+    that each of its texts shares with any other text, which rules out most pairs beforehand.
+    """
+    many = _shared_buckets(keyed).filter(F.col("n") > small)
+    many = many.join(roots, many["id"] == roots["node"], "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    parts = many.groupBy("key", "root").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    mixed = many.join(main.select("key", "main"), "key").checkpoint()
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, runs array<bigint>"
+    runs = texts.join(mixed.select("id").distinct(), "id", "left_semi").mapInArrow(_shingle_batches, schema)
+    alone = runs.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    alone = alone.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = runs.select("id", F.size("runs").alias("size")).join(alone, "id", "left")
+    sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    # Stored, so that the join has a shuffle of its own, whose tasks Spark can split for a very large bucket.
+    able = mixed.join(sizes.filter(F.col("shared") >= threshold * F.col("size") - 1e-6), "id").checkpoint()
+
+    x, y = able.filter("root <> main").alias("x"), able.alias("y")
+    common = F.least("x.shared", "y.shared") * (1 + threshold) >= threshold * (F.col("x.size") + F.col("y.size")) - 1e-6
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & common)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -195,15 +242,18 @@ def near_duplicate_groups(
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, keys array<bigint>"
     keyed = distinct.mapInArrow(partial(_signature_batches, bands=bands, rows=rows), schema).checkpoint()
-    pairs = candidate_pairs(keyed)
-    with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
     kind = texts.schema["id"].dataType.simpleString()
-    links = with_texts.select("a", "b", "text_a", "text_b").mapInArrow(
-        partial(_similar_batches, threshold=threshold), f"a {kind}, b {kind}"
-    )
-    roots = connected_components(links)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(
+            partial(_similar_batches, threshold=threshold), f"a {kind}, b {kind}"
+        )
+
+    roots = connected_components(links(candidate_pairs(keyed)))
+    roots = connected_components(roots.toDF("a", "b").union(links(remaining_pairs(keyed, texts, roots, threshold))))
     return members.join(roots, members["first"] == roots["node"], "left").select(
         F.col("id").alias(id_col), F.coalesce("root", "first").alias("group_id")
     )

@@ -78,6 +78,22 @@ def test_a_large_group_of_copies_is_one_group(spark):
     assert groups == [0] * 100 + [100]
 
 
+def test_links_between_rare_variants_of_a_large_group_count(spark):
+    base = prose(11, 200)
+
+    def edit(words: list[str], places: range, name: str) -> list[str]:
+        return [f"{name}{i}" if i in places else word for i, word in enumerate(words)]
+
+    texts = [edit(base, range(i, i + 1), "copy") for i in range(60)]
+    for i in range(10):
+        near = edit(base, range(10 + i, 200, 60), f"near{i}x")
+        texts += [near, edit(near, range(40 + i, 200, 50), f"far{i}x")]
+    texts = [" ".join(t) for t in texts]
+    assert similarity(texts[60], texts[61]) >= 0.8 > max(similarity(t, texts[61]) for t in texts[:60])
+    groups = near_duplicates.near_duplicate_groups(frame(spark, texts)).select("group_id").distinct().collect()
+    assert [r["group_id"] for r in groups] == [0]
+
+
 def test_no_documents(spark):
     empty = frame(spark, ["x"]).filter("false")
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
