@@ -39,6 +39,8 @@ BANDS = 30
 ROWS = 5
 SMALL_BUCKET = 12
 HUBS = 4
+#: Up to so many ids (16 bytes each in a task's memory) are sent to the texts instead of moving the texts.
+BROADCAST_IDS = 1_000_000
 
 _FIRST_WIDTH = 1 / 16
 _CELL = 0.75
@@ -177,6 +179,12 @@ def candidate_pairs(keyed: DataFrame, small: int = SMALL_BUCKET, hubs: int = HUB
     return close.union(wide).distinct()
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with the given ids; more than BROADCAST_IDS ids are joined by a shuffle."""
+    ids = ids.distinct().checkpoint()
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (id, runs): the distinct shingles of each text."""
     for batch in batches:
@@ -202,7 +210,7 @@ def remaining_pairs(keyed: DataFrame, texts: DataFrame, roots: DataFrame, thresh
     mixed = many.join(main.select("key", "main"), "key").checkpoint()
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, runs array<bigint>"
-    runs = texts.join(mixed.select("id").distinct(), "id", "left_semi").mapInArrow(_shingle_batches, schema)
+    runs = _texts_of(texts, mixed.select("id")).mapInArrow(_shingle_batches, schema)
     alone = runs.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     alone = alone.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
     sizes = runs.select("id", F.size("runs").alias("size")).join(alone, "id", "left")
@@ -245,8 +253,10 @@ def near_duplicate_groups(
     kind = texts.schema["id"].dataType.simpleString()
 
     def links(pairs: DataFrame) -> DataFrame:
-        with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+        pairs = pairs.checkpoint()
+        paired = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        with_texts = pairs.join(paired.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            paired.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
         )
         return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(
             partial(_similar_batches, threshold=threshold), f"a {kind}, b {kind}"
