@@ -1,11 +1,14 @@
 """A uniform shuffle of rows into shards of exactly equal size.
 
-Every row belongs to a block by a hash of its content. How many rows each block
-sends to each shard is drawn beforehand from the law that a perfect shuffle would
-follow (a multivariate hypergeometric one), so shard sizes are exact. Each block
-then puts its rows in random order and deals them out by those counts, and each
-shard orders what it receives at random once more. All random numbers come from
-hashes and a seed, so a repeated task gives the same rows the same places.
+The rows are stored with a number each, whose hash puts them into blocks. How many
+rows each block sends to each shard is drawn beforehand from the law that a perfect
+shuffle would follow (a multivariate hypergeometric one), so shard sizes are exact.
+Each block then puts its rows in random order and deals them out by those counts,
+and each shard orders what it receives at random once more. All random numbers come
+from hashes and a seed, so a repeated task gives the same rows the same places.
+
+The order within the blocks is found from the numbers alone; the rows themselves
+move once, to their shard.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwise.session import work_dir
+from panelwise.session import numbered_rows
 
 SHARDS = 40
 BLOCK_ROWS = 500_000
@@ -66,42 +69,41 @@ def _places(rows: DataFrame, group: list[str], order: str, name: str, blocks: in
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(*group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     rank = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(order, "_row")) - 1
-    return ranged.withColumn(name, rank).join(sizes, [*group, "_range"]).withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
+    return ranged.withColumn(name, rank).join(F.broadcast(sizes), [*group, "_range"]).withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows with their ``shard`` (from 0) and ``slot``, their place in it (from 0, without gaps).
 
-    Shard sizes differ by at most one and every arrangement is equally likely. Equal rows are
-    interchangeable. Columns named shard or slot are replaced. An empty table stays empty; shards
+    Shard sizes differ by at most one and every arrangement is equally likely. Columns named shard or slot are replaced. An empty table stays empty; shards
     may be empty if there are fewer rows than shards.
     """
     spark = rows.sparkSession
-    work_dir(spark)
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    random = lambda *salt: (F.shiftrightunsigned(F.xxhash64("_row", *map(F.lit, salt)), 11).cast("double")) * 2.0**-53
-    # Equal rows share a hash; a number within their partition tells most of them apart.
-    marked = rows.select(*kept, F.xxhash64(*kept, F.lit(seed)).alias("_row"), F.monotonically_increasing_id().alias("_copy"))
-    marked = marked.withColumn("_row", F.xxhash64("_row", "_copy")).drop("_copy").checkpoint()
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-marked.count() // block_rows))
-    dealt = marked.withColumn("_block", F.pmod(F.xxhash64("_row", F.lit("block")), F.lit(blocks)).cast("int"))
-    sizes = {r["_block"]: r["count"] for r in dealt.groupBy("_block").count().collect()}
+    stored = numbered_rows(rows.select(*kept), "shuffled")
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored.count() // block_rows))
+    dealt = stored.withColumn("_block", F.pmod(F.xxhash64("_row", F.lit("block"), F.lit(seed)), F.lit(blocks)).cast("int"))
+    dealt = dealt.withColumn("_draw", F.struct(F.xxhash64("_row", F.lit("within"), F.lit(seed)).alias("at"), F.col("_row").alias("row")))
+    keys = dealt.select("_block", "_draw")
+    sizes = {r["_block"]: r["count"] for r in keys.groupBy("_block").count().collect()}
     matrix = communication_matrix([sizes.get(b, 0) for b in range(blocks)], shards, seed)
-    bounds = [(b, ends) for b, ends in enumerate(np.cumsum(matrix, axis=1).tolist())]
-    bounds = spark.createDataFrame(bounds, "_block int, _ends array<bigint>")
-
-    order = Window.partitionBy("_block").orderBy("_order", "_row")
-    ranked = dealt.withColumn("_order", random("within", seed)).withColumn("_rank", F.row_number().over(order) - 1)
-    sent = ranked.join(bounds, "_block").withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))))
-    sent = sent.select(*kept, "_row", "shard").withColumn("_order", random("after", seed))
+    ends = [(b, end) for b, row in enumerate(np.cumsum(matrix, axis=1).tolist()) for end in row]
+    ends = spark.createDataFrame(ends, "_block int, _rank bigint")
+
+    # Where each block's next shard begins, so that a row finds its shard without being sorted first.
+    ranked = keys.withColumn("_rank", F.row_number().over(Window.partitionBy("_block").orderBy("_draw")) - F.lit(1).cast("bigint"))
+    begins = ends.join(ranked, ["_block", "_rank"], "left").groupBy("_block").agg(F.collect_list("_draw").alias("_begins"))
+    sent = dealt.join(F.broadcast(begins), "_block").withColumn("shard", F.size(F.filter("_begins", lambda begin: begin <= F.col("_draw"))))
+    after = F.shiftrightunsigned(F.xxhash64("_row", F.lit("after"), F.lit(seed)), 11).cast("double") * 2.0**-53
+    sent = sent.select(*kept, "_row", "shard", after.alias("_order"))
     return _places(sent, ["shard"], "_order", "slot", max(1, blocks // 8)).select(*kept, "shard", F.col("slot").cast("bigint").alias("slot"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard and slot of every document, with its size and checksum; row counts are at most one apart."""
+    """Shard and slot of every document, with the size and checksum of the text that arrived there; row counts are at most one apart."""
+    placed = shuffle_into_shards(spark.read.parquet(f"{base_dir}/documents.parquet"))
     text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = shuffle_into_shards(docs)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panelwise") -> SparkSession:
@@ -51,6 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def numbered_rows(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, stored under the work folder, with ``_row``: a number of their own that every later read repeats."""
+    path = scratch_path(rows.sparkSession, name)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def nothing_stored(error: AnalysisException) -> bool:
     """Whether a read failed only because its folder does not exist or holds no data files yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelwise.llm import neighbours, packing, sharding, url_filter, warc
 from panelwise.llm.components import connected_components
@@ -79,6 +81,16 @@ def test_shards_are_exact_and_repeatable(spark):
     assert sharding.shuffle_into_shards(rows.limit(3), shards=7).count() == 3
 
 
+def test_checksums_describe_the_texts_that_reach_the_shards(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "é"), (2, None), (3, "abc")], "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sums = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    assert sums == {1: (18, zlib.crc32("é".encode())), 2: (16, 0), 3: (19, zlib.crc32(b"abc"))}
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows: shuffle(rows).withColumn("text", F.lit("changed")))
+    assert {r["text_crc32"] for r in sharding.document_shards(spark, str(tmp_path)).collect()} == {zlib.crc32(b"changed")}
+
+
 def test_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(0)
     drawn = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)])
