@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm import words as w
 
-MASKS = ("##.##.##", "###.#.##", "#.####.#")
+MASKS = ("##.##.##", "###.#.##", "#.####.#", "###..###")
 SPAN = len(MASKS[0])
 WINDOW = 13
 EQUAL_SHARE = 0.8

@@ -121,6 +121,15 @@ def test_passages_are_found_despite_replaced_words(spark):
         assert found[0]["words"] == found[0]["equal_words"] == 30
 
 
+def test_passages_are_found_despite_any_two_replaced_words(spark):
+    item, long = prose(20, 13), prose(21, 59)
+    texts = [" ".join("new" if i in gone else x for i, x in enumerate(item)) for gone in itertools.combinations(range(13), 2)]
+    texts.append(" ".join("new" if i % 9 > 6 else x for i, x in enumerate(long)))
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id bigint, text string")
+    found = decontamination.contaminated_passages(frame(spark, texts), bench).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [*((i, 1) for i in range(78)), (78, 2)]
+
+
 @pytest.fixture(scope="module")
 def labelled() -> tuple[list[str], list[int]]:
     """Made-up remarks; the rude ones hold an invented insult with changing endings."""
