@@ -78,22 +78,25 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, tuple, tuple]]:
-    """Other candidates (kind, start, end, votes, shape) that touch no base span nor each other.
+    """Other candidates (kind, start, end, votes, shape) by start, longer ones first; they may overlap.
 
-    A vote is 1 for personal data, 0 against and -1 for no opinion.
+    Those that touch a base span are left out, but for a key that reaches beyond it: the base span
+    is then only a part of the secret. A vote is 1 for personal data, 0 against and -1 for no opinion.
     """
     spans = [(4, m) for m in _NUMBER.finditer(text)] if _DIGITS.search(text) else []
     spans += [(5, m) for m in _WRITTEN.finditer(text)] if _SIGN.search(text) else []
     spans += [(6, m) for m in _KEY.finditer(text)] if spans or _DIGITS.search(text) else []
     held = sorted((start, end) for _, start, end in taken)
-    at, last = 0, 0
-    for kind, found in sorted(spans, key=lambda s: (s[1].start(), s[0])):
+    at = 0
+    for kind, found in sorted(spans, key=lambda s: (s[1].start(), -s[1].end(), s[0])):
         start, end = found.span()
         while at < len(held) and held[at][1] <= start:
             at += 1
-        if start < last or at < len(held) and held[at][0] < end:
+        cover = at
+        while kind == 6 and cover < len(held) and held[cover][0] <= start and held[cover][1] < end:
+            cover += 1
+        if cover < len(held) and held[cover][0] < (start + 1 if kind == 6 else end):
             continue
-        last = end
         said, before, after = found[0], text[max(0, start - 24) : start], text[end : end + 2]
         digits = sum(map(len, _DIGITS.findall(said)))
         grouped = digits < len(said)
@@ -105,15 +108,19 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
 
 
 def count_votes(docs: DataFrame, text_col: str = "text") -> pd.DataFrame:
-    """How often each combination of votes and shape occurs in all texts."""
+    """How often each combination of votes and shape occurs in all texts.
+
+    A candidate within a longer one, like the digits of a key, counts as 0: it is judged, but not learnt from.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[tuple, int] = {}
             for text in batch.column(0):
-                text = text.as_py() or ""
-                for *_, votes, shape in candidates(text, base_spans(text)):
-                    counts[votes, shape] = counts.get((votes, shape), 0) + 1
+                text, last = text.as_py() or "", 0
+                for _, _, end, votes, shape in candidates(text, base_spans(text)):
+                    counts[votes, shape] = counts.get((votes, shape), 0) + (end > last)
+                    last = max(last, end)
             keys = list(counts)
             arrays = [[k[0] for k in keys], [k[1] for k in keys], [counts[k] for k in keys]]
             kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
@@ -166,9 +173,17 @@ def fit_classifier(counted: pd.DataFrame) -> dict[tuple, float]:
 
 
 def spans(text: str, chances: dict[tuple, float], accept: float = ACCEPT) -> list[tuple[int, int, int]]:
-    """All spans (kind, start, end) of a text: the base ones and the accepted candidates."""
-    found = base_spans(text)
-    return found + sorted((k, s, e) for k, s, e, _, shape in candidates(text, found) if chances.get(shape, 0.0) >= accept)
+    """All spans (kind, start, end) of a text: the base ones and the accepted candidates.
+
+    Every candidate is judged; an accepted one that lies within another accepted one is not listed.
+    """
+    found, widest, last = base_spans(text), [], 0
+    accepted = [(k, s, e) for k, s, e, _, shape in candidates(text, found) if chances.get(shape, 0.0) >= accept]
+    for kind, start, end in accepted:
+        if end > last:
+            widest.append((kind, start, end))
+            last = end
+    return found + sorted(widest)
 
 
 def _write(found: list[tuple[int, int, int]]) -> str:
@@ -206,7 +221,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         if text is None:
             return None
         parts, last = [], 0
-        for start, end, kind in sorted((start, end, kind) for kind, start, end in spans(text, chances.value)):
+        for kind, start, end in sorted(spans(text, chances.value), key=lambda s: (s[1], -s[2], s[0])):
             if end > last:
                 parts += [text[last:start], f"<{(BASE_KINDS + OTHER_KINDS)[kind]}>"] if start >= last else []
                 last = end

@@ -226,6 +226,16 @@ def test_personal_data_is_listed_and_redacted(spark):
     assert clean == ["é mail <email> or <card>", 'token = "<key>" and <ip>', "call <phone> now", None, "", "nothing"]
 
 
+def test_keys_that_begin_with_digits_are_redacted_whole(spark):
+    # The keys are made up for the test; the second begins like a payment card.
+    keys = ["186661156f" * 4, "4111111111111111" + "c0de" * 6, "9f3a" * 10]
+    texts = [f'token = "{key}" end' for key in keys] * 3
+    found = personal_data.find_personal_data(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r["spans"] for r in found[:3]] == ["key:9:49", "card:9:25,key:9:49", "key:9:49"]
+    clean = personal_data.redact(frame(spark, texts)).select("text").distinct().collect()
+    assert [r["text"] for r in clean] == ['token = "<key>" end']
+
+
 def test_reliabilities_are_recovered_from_votes():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.4
