@@ -1,4 +1,7 @@
-"""A training corpus from raw documents: the stages, in order, and a function that runs them."""
+"""A training corpus from raw documents: the stages, in order, and a function that runs them.
+
+Every row is a document of its own: ids may be repeated or null.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm import decontamination, near_duplicates, packing, personal_data, toxicity
-from panelwise.session import scratch_path
+from panelwise.session import numbered_rows, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject; it learns from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    rejected = toxicity.score_toxicity(docs, model).filter(F.col("score") >= toxicity.REJECT_SCORE)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = group_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return near_duplicates.first_of_groups(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    found = decontamination.contaminated_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs, "decontamination")
+    found = decontamination.contaminated_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces with their text and their place in the training sequences."""
-    return packing.packed_texts(docs, packing.pack(docs))
+    rows = numbered_rows(docs, "packing")
+    return packing.packed_texts(rows, packing.pack(rows, id_col="_row"), "_row", kept=("doc_id",)).drop("_row")
 
 
 STAGES = [

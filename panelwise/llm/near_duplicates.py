@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm import words as w
 from panelwise.llm.components import connected_components
-from panelwise.session import work_dir
+from panelwise.session import numbered_rows, work_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -224,23 +224,9 @@ def remaining_pairs(keyed: DataFrame, texts: DataFrame, roots: DataFrame, thresh
     return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    threshold: float = THRESHOLD,
-    bands: int = BANDS,
-    rows: int = ROWS,
-) -> DataFrame:
-    """One row per document: its id and ``group_id``, the smallest id of its group.
-
-    Documents belong together if a chain of links joins them; a link is an equal text or two sets
-    of lower-cased five-word shingles with a Jaccard similarity of at least ``threshold``. Texts of
-    fewer than five words have one shingle. Null and empty texts equal nothing and stay alone. Ids
-    must be unique and not null; other columns are ignored.
-    """
-    work_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def group_roots(texts: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Rows (id, root) for texts (id, text), whose ids are unique and not null: root is the smallest id of the group."""
+    work_dir(texts.sparkSession)
     digest = F.when(F.length(F.trim("text")) > 0, F.unhex(F.md5("text"))).otherwise(F.encode(F.concat(F.lit("id:"), F.col("id").cast("string")), "utf-8"))
     marked = texts.select("id", digest.alias("digest"))
     # Stored, so that the join has a shuffle of its own, whose tasks Spark can split for a text with very many copies.
@@ -264,9 +250,43 @@ def near_duplicate_groups(
 
     roots = connected_components(links(candidate_pairs(keyed)))
     roots = connected_components(roots.toDF("a", "b").union(links(remaining_pairs(keyed, texts, roots, threshold))))
-    return members.join(roots, members["first"] == roots["node"], "left").select(
-        F.col("id").alias(id_col), F.coalesce("root", "first").alias("group_id")
-    )
+    return members.join(roots, members["first"] == roots["node"], "left").select("id", F.coalesce("root", "first").alias("root"))
+
+
+def _groups(stored: DataFrame, id_col: str, text_col: str, **limits: float) -> tuple[DataFrame, DataFrame]:
+    """Rows (id, _row, root) of numbered texts, and for every root its group's ``first`` (unnamed, id, _row)."""
+    roots = group_roots(stored.select(F.col("_row").alias("id"), F.col(text_col).alias("text")), **limits)
+    named = stored.select(F.col(id_col).alias("id"), "_row").join(roots.withColumnRenamed("id", "_row"), "_row").checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first")
+    return named, named.groupBy("root").agg(first).checkpoint()
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    threshold: float = THRESHOLD,
+    bands: int = BANDS,
+    rows: int = ROWS,
+) -> DataFrame:
+    """One row per document: its id and ``group_id``, the smallest id of its group.
+
+    Documents belong together if a chain of links joins them; a link is an equal text or two sets
+    of lower-cased five-word shingles with a Jaccard similarity of at least ``threshold``. Texts of
+    fewer than five words have one shingle. Null and empty texts equal nothing and stay alone. Rows
+    with repeated or null ids are documents of their own; a group without any id has a null
+    ``group_id``. Other columns are ignored.
+    """
+    stored = numbered_rows(docs.select(id_col, text_col), "near-duplicates")
+    named, firsts = _groups(stored, id_col, text_col, threshold=threshold, bands=bands, rows=rows)
+    return named.join(firsts, "root").select(F.col("id").alias(id_col), F.col("first.id").alias("group_id"))
+
+
+def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One whole row of every group of near-duplicates: that of the smallest id, and of equal ids any one."""
+    stored = numbered_rows(docs, "near-duplicates")
+    _, firsts = _groups(stored, id_col, text_col)
+    return stored.join(firsts.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

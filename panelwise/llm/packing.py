@@ -127,11 +127,16 @@ def pack(
     return whole.union(mixed).withColumnRenamed("id", id_col)
 
 
-def packed_texts(docs: DataFrame, places: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `pack` with the text of every piece."""
-    texts = docs.select(id_col, F.col(text_col).alias("whole"))
+def packed_texts(
+    docs: DataFrame, places: DataFrame, id_col: str = "doc_id", text_col: str = "text", kept: tuple[str, ...] = ()
+) -> DataFrame:
+    """The rows of `pack` with the text of every piece, after the columns ``kept`` of its document.
+
+    ``id_col`` must tell the documents apart.
+    """
+    texts = docs.select(id_col, *kept, F.col(text_col).alias("whole"))
     piece = F.col("whole").substr((F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    return places.join(texts, id_col).select(*places.columns, piece.alias("piece"))
+    return places.join(texts, id_col).select(*kept, *places.columns, piece.alias("piece"))
 
 
 def document_packing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -205,6 +205,11 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
     return model
 
 
+def _scores(texts: pa.Array, model: SubwordModel) -> np.ndarray:
+    slope, offset = model.scale
+    return 1 / (1 + np.exp(-np.clip(slope * worst_logits(texts, model) + offset, -50, 50)))
+
+
 def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, score): how likely each whole text is toxic, from 0 to 1.
 
@@ -214,16 +219,25 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slope, offset = shared.value.scale
         for batch in batches:
-            odds = slope * worst_logits(batch.column(1), shared.value) + offset
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), shared.value))], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def without_toxic(docs: DataFrame, model: SubwordModel, limit: float = REJECT_SCORE, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below ``limit``; each is judged by itself, whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(batch.schema.get_field_index(text_col)), shared.value) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str | Column = "doc_id") -> Column:
     """The quarter of the documents whose labels are never learnt from."""
     return F.crc32(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col) % 4 == 2

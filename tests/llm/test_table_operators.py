@@ -141,6 +141,24 @@ def test_neighbours_are_exact_on_few_vectors_and_near_on_many(spark):
     assert neighbours.nearest_neighbours(few.filter("false"), few.filter("false")).count() == 0
 
 
+def test_pipeline_stages_treat_every_row_by_itself(spark, data_root):
+    import corpus_pipeline
+
+    base = os.path.join(data_root, "sf0.001")
+    item = spark.read.parquet(f"{base}/benchmark.parquet").first()["text"]
+    texts = [(1, "first text"), (1, "first text"), (1, item), (None, "second text"), (None, item), (None, "third text")]
+    docs = spark.createDataFrame([(i, t, "en", f"s{n}", len(t)) for n, (i, t) in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+    def left(rows, text="text"):
+        return sorted(((r["doc_id"], r[text]) for r in rows.collect()), key=str)
+
+    clean = sorted((t for t in texts if t[1] != item), key=str)
+    assert left(corpus_pipeline.drop_contaminated(spark, docs, base)) == clean
+    assert left(corpus_pipeline.pack_sequences(spark, docs.filter(F.length("text") < 20), base), "piece") == clean
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, base)
+    assert left(once.filter(F.length("text") < 20)) == clean[1:] and once.count() == 4
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, data_root):
     import corpus_pipeline
 

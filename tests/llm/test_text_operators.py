@@ -94,6 +94,16 @@ def test_links_between_rare_variants_of_a_large_group_count(spark):
     assert [r["group_id"] for r in groups] == [0]
 
 
+def test_rows_with_repeated_or_null_ids_are_grouped_each(spark):
+    one, two = " ".join(prose(12, 40)), " ".join(prose(13, 40))
+    rows = [(5, one), (5, one), (5, two), (3, one), (None, one), (None, "alone"), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()]
+    assert sorted(found, key=str) == sorted([(5, 3), (5, 3), (5, 5), (3, 3), (None, 3), *[(None, None)] * 3], key=str)
+    kept = [tuple(r) for r in near_duplicates.first_of_groups(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (5, two), (None, "alone"), (None, ""), (None, None)], key=str)
+
+
 def test_no_documents(spark):
     empty = frame(spark, ["x"]).filter("false")
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
