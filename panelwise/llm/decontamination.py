@@ -5,7 +5,8 @@ ignored, so a hit survives replaced words. The hashes of all masked windows of t
 benchmark meet those of the training texts; around each hit the two texts are laid
 side by side and compared word by word. A document is contaminated if thirteen
 words in a row of an item (or the whole of a shorter one) reappear in it with at
-most a fifth of them replaced.
+most a fifth of them replaced. Items of fewer than thirteen words have masks over
+their whole length.
 
 The benchmark is read in blocks of bounded size and each block is shipped to the
 tasks, so the training texts are never shuffled and no passage, however common,
@@ -14,6 +15,7 @@ gathers its documents in one task.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,23 +27,35 @@ from pyspark.sql import functions as F
 from panelwise.llm import words as w
 
 MASKS = ("##.##.##", "###.#.##", "#.####.#", "###..###")
-SPAN = len(MASKS[0])
 WINDOW = 13
 EQUAL_SHARE = 0.8
 BLOCK_CHARACTERS = 8_000_000
 _FILTER_BITS = 22
 
 
-def seed_hashes(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def whole_masks(size: int) -> list[str]:
+    """Masks over a whole short item: each ignores as many fifths of it as words may be replaced."""
+    fifths = [place * 5 // size for place in range(size)]
+    replaced = int((1 - EQUAL_SHARE) * size + 1e-9)
+    return ["".join("." if f in gone else "#" for f in fifths) for gone in itertools.combinations(range(5), replaced)]
+
+
+def masked_hash(hashes: np.ndarray, at: np.ndarray, mask: str) -> np.ndarray:
+    """The hash of the words that the mask keeps, at each of the given positions."""
+    total = np.full(len(at), int("1" + mask.replace("#", "1").replace(".", "0"), 2), dtype=np.uint64)
+    for place, mark in enumerate(mask):
+        if mark == "#":
+            total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + place]
+    return w.mix(total)
+
+
+def seed_hashes(hashes: np.ndarray, offsets: np.ndarray, masks: tuple[str, ...] = MASKS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask the word positions where it fits into one text, and the hash of the words it keeps."""
     end = np.repeat(offsets[1:], np.diff(offsets))
-    at = np.flatnonzero(np.arange(len(hashes)) + SPAN <= end)
-    for number, mask in enumerate(MASKS):
-        total = np.full(len(at), number + 1, dtype=np.uint64)
-        for place, mark in enumerate(mask):
-            if mark == "#":
-                total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + place]
-        yield at, w.mix(total)
+    for span, alike in itertools.groupby(masks, len):
+        at = np.flatnonzero(np.arange(len(hashes)) + span <= end)
+        for mask in alike:
+            yield at, masked_hash(hashes, at, mask)
 
 
 @dataclass
@@ -54,23 +68,29 @@ class SeedIndex:
     keys: np.ndarray
     places: np.ndarray
     known: np.ndarray
+    masks: tuple[str, ...]
 
     @classmethod
     def of(cls, items: list, texts: list[str]) -> SeedIndex:
         parts = [w.words(c, punctuation=True) for c in w.chunks(pa.array(texts, type=pa.large_string()))]
         hashes = np.concatenate([p.hashes for p in parts])
         offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.offsets) for p in parts]))])
+        sizes = np.diff(offsets)
+        short = [m for size in np.unique(sizes[(sizes > 0) & (sizes < WINDOW)]).tolist() for m in whole_masks(size)]
         found = list(seed_hashes(hashes, offsets))
+        for mask in short:
+            at = offsets[:-1][sizes == len(mask)]
+            found.append((at, masked_hash(hashes, at, mask)))
         keys, places = np.concatenate([k for _, k in found]), np.concatenate([p for p, _ in found])
         order = np.argsort(keys, kind="stable")
         known = np.zeros(1 << _FILTER_BITS, dtype=bool)
         known[keys >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(np.array(items), hashes, offsets, keys[order], places[order], known)
+        return cls(np.array(items), hashes, offsets, keys[order], places[order], known, (*MASKS, *short))
 
     def overlaps(self, found: w.Words) -> tuple[np.ndarray, ...]:
         """Verified overlaps: text, item number, first word in the text, length in words, equal words."""
         starts = []
-        for at, keys in seed_hashes(found.hashes, found.offsets):
+        for at, keys in seed_hashes(found.hashes, found.offsets, self.masks):
             maybe = self.known[keys >> np.uint64(64 - _FILTER_BITS)]
             at, keys = at[maybe], keys[maybe]
             low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
@@ -140,8 +160,8 @@ def contaminated_passages(
 ) -> DataFrame:
     """Rows (id, item, first_word, words, equal_words): where a document repeats a benchmark item.
 
-    Words are lower-cased and ASCII punctuation is ignored. Items of fewer than eight words are no
-    evidence and match nothing, nor do null or empty texts. Repeated rows are reported each; other
+    Words are lower-cased and ASCII punctuation is ignored. Null and empty texts
+    match nothing. Repeated rows are reported each; other
     columns are ignored. Documents without a match have no row.
     """
     spark = docs.sparkSession

@@ -127,7 +127,7 @@ def test_passages_are_found_despite_replaced_words(spark):
     bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short)), (9, None), (10, "")], "item_id bigint, text string")
     for size in (10, 10_000_000):
         found = decontamination.contaminated_passages(frame(spark, texts), bench, block_characters=size).orderBy("doc_id").collect()
-        assert [(r["doc_id"], r["item_id"], r["first_word"]) for r in found] == [(0, 7, 50), (1, 7, 0), (2, 7, 500)]
+        assert [(r["doc_id"], r["item_id"], r["first_word"]) for r in found] == [(0, 7, 50), (1, 7, 0), (2, 7, 500), (4, 8, 0)]
         assert found[0]["words"] == found[0]["equal_words"] == 30
 
 
@@ -140,6 +140,17 @@ def test_passages_are_found_despite_any_two_replaced_words(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [*((i, 1) for i in range(78)), (78, 2)]
 
 
+def test_short_items_are_found_whole(spark):
+    items, texts, want = [prose(30 + size, size) for size in range(1, 13)], [], []
+    for number, item in enumerate(items):
+        for gone in itertools.combinations(range(len(item)), len(item) // 5):
+            want.append((len(texts), number))
+            texts.append(" ".join(["before", *("new" if i in gone else x for i, x in enumerate(item)), "after"]))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.contaminated_passages(frame(spark, texts), bench).collect()
+    assert set(want) <= {(r["doc_id"], r["item_id"]) for r in found}
+
+
 @pytest.fixture(scope="module")
 def labelled() -> tuple[list[str], list[int]]:
     """Made-up remarks; the rude ones hold an invented insult with changing endings."""
