@@ -110,14 +110,18 @@ class Words:
     ends: np.ndarray
 
 
-def words(chunk: Chunk, punctuation: bool = False) -> Words:
-    """Words of each text; with `punctuation`, ASCII punctuation separates words like white space."""
-    inside = _TABLES[punctuation][chunk.data]
+def runs(chunk: Chunk, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal run of bytes marked as inside begins and ends; no run spans two texts."""
     edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[chunk.bounds] = True
     before = np.concatenate([[False], inside])[:-1] & ~edge[:-1]
     after = np.concatenate([inside, [False]])[1:] & ~edge[1:]
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def words(chunk: Chunk, punctuation: bool = False) -> Words:
+    """Words of each text; with `punctuation`, ASCII punctuation separates words like white space."""
+    starts, ends = runs(chunk, _TABLES[punctuation][chunk.data])
     running = chunk.running_hash(_CODES[chunk.data])
     return Words(mix(span_hash(running, starts, ends)), np.searchsorted(starts, chunk.bounds), starts, ends)
 
