@@ -31,7 +31,7 @@ LEAST_LENGTH = 6
 LEAST_COUNT = 5
 DOMINANCE = 5
 #: Words that one task composes at a time, and letters by which words are divided at first.
-PART_WORDS = 20_000
+PART_WORDS = 5000
 FIRST_LETTERS = 2
 _HELD_WORDS = 200_000
 
@@ -160,10 +160,10 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     parts = undivided.limit(0).withColumn("state", F.lit(""))
     while True:
         placed = undivided.withColumn("state", F.expr("substring(word, 1, depth)"))
-        sizes = placed.groupBy("state").agg(F.count("*").alias("size"))
-        placed = placed.join(sizes, "state").checkpoint()
-        parts = parts.unionByName(placed.filter(F.col("size") <= part_words).drop("size"))
-        undivided = placed.filter(F.col("size") > part_words).select("word", "n", (F.col("depth") + 1).alias("depth"))
+        crowded = placed.groupBy("state").agg(F.count("*").alias("size")).filter(F.col("size") > part_words)
+        placed = placed.join(crowded, "state", "left").checkpoint()
+        parts = parts.unionByName(placed.filter("size is null").drop("size"))
+        undivided = placed.filter("size is not null").select("word", "n", (F.col("depth") + 1).alias("depth"))
         if undivided.isEmpty():
             break
     within = parts.select("word", "n", "state").groupBy("state").applyInArrow(_compose, "word string, other string, other_n bigint")
