@@ -82,17 +82,17 @@ def record_periods(records: dict[str, DataFrame]) -> DataFrame:
 
 
 def observed_periods(records: dict[str, DataFrame]) -> DataFrame:
-    """Sorted distinct periods holding data: one row for the dataset (school null) and one per school.
+    """Sorted distinct periods holding data: one row for the dataset (school null) and one per school."""
+    return period_lists(union_all([records[f.form_id].select("school", "period_id") for f in FORMS]))
+
+
+def period_lists(held: DataFrame) -> DataFrame:
+    """The observed periods of rows with school and period_id.
 
     Distinct (school, period) pairs are found first with a partially aggregated
     group-by, so the arrays built afterwards are bounded by the number of years.
     """
-    pairs = (
-        union_all([records[f.form_id].select("school", "period_id") for f in FORMS])
-        .filter(F.col("period_id").isNotNull())
-        .select("school", "period_id")
-        .distinct()
-    )
+    pairs = held.filter(F.col("period_id").isNotNull()).select("school", "period_id").distinct()
     per_school = (
         pairs.filter(F.col("school").isNotNull())
         .groupBy("school")

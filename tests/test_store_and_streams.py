@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwise.operators import audit
+from panelwise.operators.collapse import observed_periods
 from panelwise.operators.records import all_form_records, form_records, variable_values
 from panelwise.plans import snapshot
 from panelwise.sources.tables import FORMS, WELLBEING, table_path
@@ -31,13 +32,47 @@ def test_incremental_refresh_equals_full_build(spark, tiny):
     assert first is not None
     second = snapshot.refresh(spark, records, store, incremental=True)
     assert second is not None and second > first
-    slices = {r["form_id"]: r["slice_path"] for r in store.current_slices().collect()}
-    assert slices["wellbeing_survey"].endswith(first) and slices["mood_screen"].endswith(second)
+    slices = {(r["form_id"], r["period_id"]): r["slice_path"] for r in store.current_slices().collect()}
+    rebuilt = {key for key, path in slices.items() if path.endswith(second)}
+    assert rebuilt == {key for key in slices if key[0] == "mood_screen" and (key[1] is None or key[1] >= "2022-2023")}
     assert normalise_rows(store.read().collect()) == full
     assert snapshot.refresh(spark, records, store, incremental=True) is None
     assert store.current_version() == second
 
 
+def test_one_edited_record_rebuilds_one_year(spark, tiny):
+    records = all_form_records(spark, tiny)
+    store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    snapshot.refresh(spark, records, store, incremental=False)
+    form = records["wellbeing_survey"]
+    edited = form.filter("period_id = '2022-2023' and uid is not null").agg(F.min("submission_id")).first()[0]
+    mine = F.col("submission_id") == edited
+    changed = records | {
+        "wellbeing_survey": form.withColumn("updated_raw", F.when(mine, F.lit("2023-01-01T00:00:00Z")).otherwise(F.col("updated_raw")))
+        .withColumn("bw_wbeing_1", F.when(mine, F.lit(3)).otherwise(F.col("bw_wbeing_1")))
+    }
+    second = snapshot.refresh(spark, changed, store)
+    rows = store.current_slices().collect()
+    assert [(r["form_id"], r["period_id"]) for r in rows if r["slice_path"].endswith(second)] == [("wellbeing_survey", "2022-2023")]
+    full = snapshot.build_snapshot(changed)
+    assert normalise_rows(store.read().collect()) == normalise_rows(full.collect())
+    counted = full.groupBy("form_id", "period_id").agg(F.count("*"), F.countDistinct("field"))
+    assert {tuple(r) for r in counted.collect()} == {(r["form_id"], r["period_id"], r["rows"], r["fields"]) for r in rows if r["rows"]}
+    assert normalise_rows(store.read_periods().collect()) == normalise_rows(observed_periods(changed).collect())
+
+
+def test_years_without_records_drop_out(spark, tiny):
+    records = all_form_records(spark, tiny)
+    store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.read().count() == 0
+    snapshot.refresh(spark, records, store)
+    fewer = {f: df.filter("period_id > '2021-2022'") for f, df in records.items()}
+    fewer["mood_screen"] = fewer["mood_screen"].limit(0)
+    version = snapshot.refresh(spark, fewer, store)
+    assert store.current_slices().filter(F.col("slice_path").endswith(version)).count() == 0
+    assert normalise_rows(store.read().collect()) == normalise_rows(snapshot.build_snapshot(fewer).collect())
+
+
 def test_failed_publish_keeps_current_version(spark, tiny):
     records = all_form_records(spark, tiny)
     store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
