@@ -106,6 +106,38 @@ def test_stream_latest_equals_batch(spark, tiny):
     assert normalise_rows(jobs.read_stream_latest(spark, f"{root}/out").collect()) == normalise_rows(want.collect())
 
 
+def test_change_log_is_merged_while_the_stream_goes_on(spark, tiny):
+    root, src = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="landing-")
+    records = spark.read.parquet(table_path(tiny, WELLBEING.table)).repartition(8)
+    early, late = records.randomSplit([0.6, 0.4], seed=1)
+    for part in (early, late):
+        part.repartition(4).write.mode("append").parquet(src)
+        # Stopped after the first part of the files, the stream goes on from its checkpoint.
+        jobs.start_stream_latest(spark, src, f"{root}/out", f"{root}/cp", max_files=1, merge_after=3).awaitTermination()
+    part, batches = jobs._listed(spark, f"{root}/out/changes")
+    assert part == 2 and [r["batch_id"] for r in sorted(batches)] == [6, 7]
+    fields = {WELLBEING.form_id: [f for f in WELLBEING.numeric_fields if f.startswith("bw_")]}
+    want = variable_values({WELLBEING.form_id: form_records(spark, tiny, WELLBEING)}, (WELLBEING,), fields=fields)
+    want = want.select("uid", "school", "period_id", "field", "value", "submission_id", "created_at")
+    assert normalise_rows(jobs.read_stream_latest(spark, f"{root}/out").collect()) == normalise_rows(want.collect())
+
+
+def test_replayed_batches_change_nothing(spark):
+    path = tempfile.mkdtemp(prefix="log-")
+    write = jobs.change_log_writer(path, ["k"], merge_after=2)
+    for number in range(30):
+        batch = spark.createDataFrame([(number % 7, number), (None, -number)], "k int, value int").coalesce(1)
+        write(batch, number)
+        if number % 10 == 3:
+            files = spark.read.parquet(f"{path}/rows/*").inputFiles()
+            write(batch.withColumn("value", F.lit(0)), number)
+            assert spark.read.parquet(f"{path}/rows/*").inputFiles() == files
+    latest = jobs.latest_from_log(spark, path, ["k"])
+    assert normalise_rows(latest.collect()) == normalise_rows([(n % 7, n) for n in range(23, 30)] + [(None, -29)])
+    # However long the stream has run, at most as many batches are read as are merged at a time.
+    assert len({os.path.dirname(file) for file in latest.inputFiles()}) <= 2
+
+
 def test_stream_refresh_equals_batch_snapshot(spark, tiny):
     root = tempfile.mkdtemp(prefix="stream-")
     sources = {f.form_id: _copy(spark, tiny, f.table) for f in FORMS}
