@@ -46,6 +46,25 @@ def seed_phase_counts(manifest: DataFrame, existing_ids: DataFrame) -> DataFrame
     )
 
 
+def new_submissions(manifest: DataFrame, existing_ids: DataFrame) -> DataFrame:
+    """One record (form_id, envelope, uid, school) without answers for every manifest id that is not submitted yet.
+
+    Of repeated manifest rows the first in the order of their form and target time is taken.
+    """
+    named = manifest.withColumn("submission_id", normalized_instance_id(F.col("instance_id"))).filter("submission_id <> ''")
+    row = F.min(F.struct("form_id", "target_created_at", "form_version", "uid", "school")).alias("row")
+    new = named.join(existing_ids.select("submission_id"), "submission_id", "left_anti").groupBy("submission_id").agg(row)
+    system = F.struct(
+        F.col("row.target_created_at").alias("submission_date"),
+        F.lit(None).cast("string").alias("updated_at"),
+        F.col("row.form_version").alias("form_version"),
+        F.lit(None).cast("bigint").alias("submitter_id"),
+        F.lit(None).cast("string").alias("review_state"),
+    )
+    meta = F.struct(F.col("submission_id").alias("instance_id"))
+    return new.select("row.form_id", "submission_id", meta.alias("meta"), system.alias("system"), "row.uid", "row.school")
+
+
 def manifest_counts(manifest: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per manifest file: expected rows (non-empty id), rows found in their form's table, and match.
 

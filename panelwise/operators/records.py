@@ -19,12 +19,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwise.functions.timestamps import academic_period, parse_instant
-from panelwise.sources.tables import FORMS, Form, read_form
+from panelwise.sources.tables import ENVELOPE_COLUMNS, FORMS, Form, read_form
 
 KEYS = ("uid", "school", "period_id")
 META = ("version", "submission_id", "created_at")
 
 
+def flatten_structs(df: DataFrame, separator: str = "/") -> DataFrame:
+    """All nested fields as columns named by their path, such as ``mood/sleep/hours``; arrays and maps stay as they are."""
+
+    def leaves(kind: T.StructType, path: tuple[str, ...]) -> list[tuple[str, ...]]:
+        found = []
+        for field in kind.fields:
+            here = (*path, field.name)
+            found += leaves(field.dataType, here) if isinstance(field.dataType, T.StructType) else [here]
+        return found
+
+    quoted = {path: ".".join(f"`{name}`" for name in path) for path in leaves(df.schema, ())}
+    return df.select(*[F.col(where).alias(separator.join(path)) for path, where in quoted.items()])
+
+
+def ungroup_records(df: DataFrame, form: Form) -> DataFrame:
+    """A form's records as declared, wherever its questions stand: at the top or in groups of any names and depth.
+
+    A question that the records lack is null; one that stands in several groups takes the first answer.
+    """
+    flat = flatten_structs(df.drop(*ENVELOPE_COLUMNS))
+    paths: dict[str, list[str]] = {}
+    for path in flat.columns:
+        paths.setdefault(path.split("/")[-1], []).append(".".join(f"`{name}`" for name in path.split("/")))
+    declared = [field for field in form.schema.fields if field.name not in ENVELOPE_COLUMNS]
+    answers = [F.coalesce(*map(F.col, paths.get(f.name, [])), F.lit(None)).cast(f.dataType).alias(f.name) for f in declared]
+    return df.select(*ENVELOPE_COLUMNS, *answers)
+
+
 def project_records(df: DataFrame, form: Form, tz: str = "Europe/London") -> DataFrame:
     """Flatten a form table's envelope and add parsed times and the academic period.
 

@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from panelwise.sources.tables import Form
 
 
-def version_limit_maps(limits: DataFrame) -> DataFrame:
-    """Per (form_id, version): field -> struct(min_value, max_value). One small row per form version."""
-    return limits.groupBy("form_id", "version").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", F.struct("min_value", "max_value")))).alias("limits")
-    )
-
-
-def validate_records(records: DataFrame, form: Form, known_versions: DataFrame, limits: DataFrame) -> DataFrame:
-    """One row per distinct record of ``form``: valid and the sorted distinct reasons it is not."""
-    versions = known_versions.select("form_id", "version").distinct().withColumn("known", F.lit(True))
-    df = records.join(versions, ["form_id", "version"], "left").join(
-        version_limit_maps(limits), ["form_id", "version"], "left"
-    )
+def validated_records(records: DataFrame, form: Form, known_versions: DataFrame, limits: DataFrame) -> DataFrame:
+    """The distinct records of ``form`` with ``reasons``: the sorted distinct reasons why each is not valid.
+
+    Every known version is one small row with a column for each field's limits, so a record meets one join.
+    """
+    mine = F.col("form_id") == form.form_id
+    bounds = [F.max(F.when(F.col("field") == name, F.struct("min_value", "max_value"))).alias(f"_{name}") for name in form.numeric_fields]
+    versions = known_versions.filter(mine).select("version").distinct().withColumn("known", F.lit(True))
+    versions = versions.join(limits.filter(mine).groupBy("version").agg(*bounds), "version", "left")
+    df = records.dropDuplicates(["submission_id"]).join(versions, "version", "left")
     out_of_range = F.lit(False)
-    for f in form.numeric_fields:
-        lim = F.col("limits")[f]
-        below = F.coalesce(F.col(f) < lim["min_value"], F.lit(False))
-        above = F.coalesce(F.col(f) > lim["max_value"], F.lit(False))
-        out_of_range = out_of_range | below | above
+    for name in form.numeric_fields:
+        bound = F.col(f"_{name}")
+        out_of_range = out_of_range | F.coalesce((F.col(name) < bound["min_value"]), F.lit(False)) | F.coalesce((F.col(name) > bound["max_value"]), F.lit(False))
+
     def blank(c: str):
         return F.col(c).isNull() | (F.trim(F.col(c)) == "")
 
@@ -37,8 +33,4 @@ def validate_records(records: DataFrame, form: Form, known_versions: DataFrame,
         F.when(F.col("known").isNull(), F.lit("unknown_version")),
         F.when(out_of_range, F.lit("out_of_range")),
     )
-    clean = F.array_sort(F.array_distinct(F.filter(reasons, lambda r: r.isNotNull())))
-    judged = df.select("form_id", "submission_id", clean.alias("reasons")).dropDuplicates(["submission_id"])
-    return judged.select(
-        "form_id", "submission_id", (F.size("reasons") == 0).alias("valid"), "reasons"
-    )
+    return df.select(*records.columns, F.array_sort(F.array_compact(reasons)).alias("reasons"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwise.operators import entities as ops
 from panelwise.operators.records import union_all
 from panelwise.session import scratch_path, work_dir
-from panelwise.sources.tables import FORMS, read_table
+from panelwise.sources.tables import FORMS, read_table, write_tables
 
 
 def _t(spark, base_dir, name):
@@ -46,9 +46,18 @@ def neighbor_sample(spark: SparkSession, base_dir: str, seed: str = "0", minimum
     return ops.neighbor_topup(_t(spark, base_dir, "schools"), _t(spark, base_dir, "neighbors"), seed, minimum)
 
 
-def admin_grants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Memberships to insert so every admin is a member of every school."""
-    return ops.admin_grants(_t(spark, base_dir, "accounts"), _t(spark, base_dir, "memberships"), _t(spark, base_dir, "schools"))
+def admin_grants(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Makes every admin a member of every school; returns the new memberships.
+
+    The enlarged memberships table is written under ``out_dir`` (by default a new folder of the work
+    folder) and found by ``current_tables``. Running again on it grants nothing.
+    """
+    work_dir(spark)
+    memberships = _t(spark, base_dir, "memberships")
+    grants = ops.admin_grants(_t(spark, base_dir, "accounts"), memberships, _t(spark, base_dir, "schools")).checkpoint()
+    enlarged = memberships.unionByName(grants.withColumn("granted_at", F.current_timestamp()))
+    write_tables(spark, out_dir or scratch_path(spark, "grants"), {"memberships": enlarged})
+    return grants
 
 
 def submission_schools(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,14 +67,12 @@ def submission_schools(spark: SparkSession, base_dir: str) -> DataFrame:
 def school_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registers schools that only submissions name; returns their names.
 
-    The enlarged schools, neighbors and memberships tables and the neighbour coverage are written to
-    ``out_dir`` (by default a new folder of the work folder), laid out like the landed tables.
+    The enlarged schools, neighbors and memberships tables and the neighbour coverage are written under
+    ``out_dir`` (by default a new folder of the work folder) and become current together, see ``current_tables``.
     """
-    out = out_dir or scratch_path(spark, "school-sync")
     changes = sync_school_tables(spark, base_dir)
-    for table in ("schools", "neighbors", "memberships"):
-        _t(spark, base_dir, table).unionByName(changes[table]).write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
-    changes["coverage"].write.mode("errorifexists").parquet(f"{out}/coverage.parquet")
+    tables = {name: _t(spark, base_dir, name).unionByName(changes[name]) for name in ("schools", "neighbors", "memberships")}
+    write_tables(spark, out_dir or scratch_path(spark, "school-sync"), tables | {"coverage": changes["coverage"]})
     return changes["schools"].select("name")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators import manifests as ops
 from panelwise.operators.records import all_form_records, distinct_records, union_all
-from panelwise.sources.tables import FORMS, read_table
+from panelwise.session import nothing_stored, scratch_path
+from panelwise.sources.tables import FORMS, Form, read_table, table_path, write_tables
 
 
 def _manifest(spark, base_dir):
@@ -27,9 +27,33 @@ def required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.required_fields(_manifest(spark, base_dir))
 
 
-def seed_phase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per manifest file: rows, rows already submitted, ids still to submit, empty ids."""
-    return ops.seed_phase_counts(_manifest(spark, base_dir), _ids(spark, base_dir))
+def _submitted(spark: SparkSession, out_dir: str, form: Form) -> DataFrame:
+    """Records of a form that earlier runs submitted to ``out_dir``."""
+    try:
+        return spark.read.schema(form.schema).parquet(table_path(out_dir, form.table))
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
+        return spark.createDataFrame([], form.schema)
+
+
+def seed_phase_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per manifest file: rows, rows already submitted, ids still to submit, empty ids; then submits those ids.
+
+    New records are appended to the form tables under ``out_dir`` (by default a new folder of the work
+    folder). What an earlier run submitted there counts as submitted, so a second run adds nothing. Rows that name no known form are never submitted.
+    """
+    out = out_dir or scratch_path(spark, "submitted")
+    manifest = _manifest(spark, base_dir)
+    existing = _ids(spark, base_dir).select("submission_id").union(union_all([_submitted(spark, out, f).select("submission_id") for f in FORMS]))
+    existing = existing.distinct().checkpoint()
+    counts = ops.seed_phase_counts(manifest, existing).checkpoint()
+    new = ops.new_submissions(manifest, existing).checkpoint()
+    for form in FORMS:
+        empty = [F.lit(None).cast(kind).alias(name) for name, kind in form.fields]
+        records = new.filter(F.col("form_id") == form.form_id).select("submission_id", "meta", "system", "uid", "school", *empty)
+        records.write.mode("append").parquet(table_path(out, form.table))
+    return counts
 
 
 def manifest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +80,7 @@ def apply_backdates(spark: SparkSession, base_dir: str, out_dir: str, dry_run: b
     """Refuse an empty or incomplete manifest; otherwise write the form tables with their times rewritten.
 
     The rewritten tables go to a new folder under ``out_dir``. It becomes the current one by a last
-    small write, so readers see all updates or none (see ``backdated_dir``). A dry run only reports
+    small write, so readers see all updates or none (see ``current_tables``). A dry run only reports
     manifest rows and matched submissions.
     """
     manifest = _manifest(spark, base_dir)
@@ -68,7 +92,7 @@ def apply_backdates(spark: SparkSession, base_dir: str, out_dir: str, dry_run: b
     if dry_run:
         return {"manifest_rows": manifest.count(), "matched_submissions": plan.count()}
     new = plan.select("form_id", "submission_id", *[instant_text(F.col(c)).alias(c) for c in ("new_created", "new_updated")])
-    folder = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    tables = {}
     for form in FORMS:
         mine = new.filter(F.col("form_id") == form.form_id).drop("form_id")
         records = read_table(spark, base_dir, form.table)
@@ -77,17 +101,11 @@ def apply_backdates(spark: SparkSession, base_dir: str, out_dir: str, dry_run: b
         for field, column in times.items():
             system = system.withField(field, F.coalesce(column, f"system.{field}"))
         rewritten = records.join(mine, "submission_id", "left").withColumn("system", system)
-        rewritten.select(records.columns).write.parquet(f"{folder}/{form.table}.parquet")
-    done = spark.createDataFrame([(folder,)], "folder string").withColumn("at", F.current_timestamp())
-    done.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/finished")
-    return folder
+        tables[form.table] = rewritten.select(records.columns)
+    return write_tables(spark, out_dir, tables)
 
 
 def instant_text(instant: Column) -> Column:
     """An instant as the form server writes it: ISO-8601 in UTC with microseconds."""
     return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
-
-def backdated_dir(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the last finished rewrite under ``out_dir``."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/finished").agg(F.max_by("folder", "at")).first()[0]

@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwise.operators.records import distinct_records, form_records, union_all, with_known_keys
-from panelwise.operators.validate import validate_records
+from panelwise.operators.records import form_records, union_all, with_known_keys
+from panelwise.operators.validate import validated_records
+from panelwise.session import scratch_path
 from panelwise.sources import forms as formdefs
 from panelwise.sources.tables import FORMS, WELLBEING, read_table
 
 
-def validate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct record with valid and the reasons it would be quarantined."""
+def validate_submissions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Checks every distinct record; returns form_id, submission_id, valid and the reasons why it is not.
+
+    The records themselves are written under ``out_dir`` (by default a new folder of the work folder):
+    valid ones to the table ``clean``, others with their reasons to ``quarantine``. Each record is checked once.
+    """
+    out = out_dir or scratch_path(spark, "validated")
     definitions = read_table(spark, base_dir, "form_definitions")
     limits = formdefs.form_limits(definitions)
-    return union_all(
-        [validate_records(form_records(spark, base_dir, f), f, definitions, limits) for f in FORMS]
-    )
+    checked = union_all([validated_records(form_records(spark, base_dir, f), f, definitions, limits) for f in FORMS])
+    table = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    checked.withColumn("table", table).write.mode("errorifexists").partitionBy("table", "form_id").parquet(out)
+    judged = spark.read.schema("table string, form_id string, submission_id string, reasons array<string>").parquet(out)
+    return judged.select("form_id", "submission_id", (F.col("table") == "clean").alias("valid"), "reasons")
 
 
-def write_validated(spark: SparkSession, base_dir: str, clean_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write valid records to the clean table and invalid ones with reasons to quarantine.
-
-    Returns counts per form and reason (a valid record counts under reason null).
-    """
-    checks = validate_submissions(spark, base_dir)
-    stacked = union_all([distinct_records(form_records(spark, base_dir, f)) for f in FORMS])
-    tagged = stacked.join(checks, ["form_id", "submission_id"])
-    tagged.filter("valid").drop("valid", "reasons").write.mode("errorifexists").partitionBy("form_id").parquet(clean_dir)
-    tagged.filter(~F.col("valid")).write.mode("errorifexists").partitionBy("form_id").parquet(quarantine_dir)
-    return checks.select("form_id", F.explode_outer("reasons").alias("reason")).groupBy("form_id", "reason").count()
+def reason_counts(judged: DataFrame) -> DataFrame:
+    """Records per form and reason of the result of ``validate_submissions``; valid ones count under reason null."""
+    return judged.select("form_id", F.explode_outer("reasons").alias("reason")).groupBy("form_id", "reason").count()
 
 
 def changed_forms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ Catalyst can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE = [
@@ -227,5 +229,23 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(base_dir, table))
 
 
+def write_tables(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> str:
+    """Write tables to a new folder under ``out_dir``, laid out like the landed ones, and make it the current one.
+
+    That takes a last small write, so readers of ``current_tables`` see all of them or none.
+    """
+    folder = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(folder, name))
+    done = spark.createDataFrame([(folder,)], "folder string").withColumn("at", F.current_timestamp())
+    done.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/finished")
+    return folder
+
+
+def current_tables(spark: SparkSession, out_dir: str) -> str:
+    """The folder that ``write_tables`` finished last under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/finished").agg(F.max_by("folder", "at")).first()[0]
+
+
 def read_form(spark: SparkSession, base_dir: str, form: Form) -> DataFrame:
     return read_table(spark, base_dir, form.table)

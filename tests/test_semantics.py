@@ -188,7 +188,7 @@ def test_dense_ids_are_contiguous(spark):
 def test_pair_all_is_complete(spark):
     left = spark.createDataFrame([(i,) for i in range(5)], "user_id long")
     right = spark.createDataFrame([(j,) for j in range(7)], "school_id long")
-    got = {tuple(r) for r in entities.pair_all(left, right, buckets=3).collect()}
+    got = {tuple(r) for r in entities.pair_all(left, right).collect()}
     assert got == {(i, j) for i in range(5) for j in range(7)}
 
 

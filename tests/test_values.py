@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import audit as audit_ops
 from panelwise.operators.collapse import materialize_rows
-from panelwise.operators.records import all_form_records
+from panelwise.operators.records import all_form_records, flatten_structs, ungroup_records
 from panelwise.plans import analytics, discovery, entities, manifests, published, quality, reports, snapshot
-from panelwise.sources.tables import SCHEMAS
+from panelwise.sources.tables import SCHEMAS, WELLBEING, current_tables
 from tests.conftest import normalise_rows
 
 
@@ -45,7 +45,7 @@ def landed(spark) -> str:
         "neighbors": [{"school_id": 5, "neighbor_id": 6, "kind": "geographical"}],
         "accounts": [{"user_id": 1, "username": "a", "is_active": True, "is_admin": True}, {"user_id": 2, "username": "b", "is_active": False, "is_admin": True}],
         "memberships": [{"user_id": 1, "school_id": 5}],
-        "backdates": [{"instance_id": "uuid:1", "target_created_at": "2020-09-10T08:00:00Z", "form_id": "wellbeing_survey", "csv_file": "f"}, {"instance_id": "uuid:none", "target_created_at": "2020-09-10", "csv_file": "f"}],
+        "backdates": [{"instance_id": "uuid:1", "target_created_at": "2020-09-10T08:00:00Z", "form_id": "wellbeing_survey", "csv_file": "f"}, {"instance_id": "uuid:none", "target_created_at": "2020-09-10", "form_id": "wellbeing_survey", "csv_file": "f"}],
     }
     for table, rows in tables.items():
         full = [{name: row.get(name) for name in SCHEMAS[table].fieldNames()} for row in rows]
@@ -107,6 +107,7 @@ def test_totals_are_offered_for_scales_of_several_items(spark, landed):
 def test_school_sync_is_complete_and_repeatable(spark, landed):
     out = tempfile.mkdtemp(prefix="sync-") + "/tables"
     assert rows(entities.school_sync(spark, landed, out)) == {("Beta",)}
+    out = current_tables(spark, out)
     schools = {r["name"]: r["school_id"] for r in spark.read.parquet(f"{out}/schools.parquet").collect()}
     assert len(set(schools.values())) == 4 and schools["Beta"] > 7
     granted = spark.read.parquet(f"{out}/memberships.parquet").select("user_id", "school_id")
@@ -119,11 +120,53 @@ def test_school_sync_is_complete_and_repeatable(spark, landed):
     assert [again[t].count() for t in ("schools", "neighbors", "memberships")] == [0, 0, 0]
 
 
+def test_admins_are_granted_every_school_once(spark, landed):
+    out = tempfile.mkdtemp(prefix="grants-")
+    granted = entities.admin_grants(spark, landed, out)
+    assert granted.count() > 0
+    folder = current_tables(spark, out)
+    for table in ("accounts", "schools"):
+        spark.read.parquet(f"{landed}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    assert entities.admin_grants(spark, folder, out).count() == 0
+
+
+def test_missing_submissions_are_added_once(spark, landed):
+    out = tempfile.mkdtemp(prefix="submitted-")
+    first = manifests.seed_phase_counts(spark, landed, out).agg(F.sum("existing"), F.sum("to_submit")).first()
+    second = manifests.seed_phase_counts(spark, landed, out).agg(F.sum("existing"), F.sum("to_submit")).first()
+    assert first[1] > 0 and tuple(second) == (first[0] + first[1], 0)
+    ids = [r["submission_id"] for f in ("wellbeing", "screen", "demographic") for r in spark.read.parquet(f"{out}/{f}_submissions.parquet").collect()]
+    assert len(ids) == len(set(ids)) == first[1]
+
+
+def test_validation_separates_records(spark, landed):
+    out = tempfile.mkdtemp(prefix="validated-") + "/tables"
+    judged = quality.validate_submissions(spark, landed, out)
+    reasons = {r["submission_id"]: r["reasons"] for r in judged.filter("form_id = 'wellbeing_survey'").collect()}
+    assert reasons["uuid:40"] == ["missing_uid"] and reasons["uuid:41"] == ["bad_created_at", "out_of_range"] and reasons["uuid:1"] == []
+    held = spark.read.parquet(f"{out}/table=quarantine")
+    assert {r["submission_id"] for r in held.filter("form_id = 'wellbeing_survey'").collect()} == {name for name, why in reasons.items() if why}
+    counts = {(r["form_id"], r["reason"]): r["count"] for r in quality.reason_counts(judged).collect()}
+    assert counts["wellbeing_survey", "missing_uid"] == 1 and counts["wellbeing_survey", None] == len([why for why in reasons.values() if not why])
+
+
+def test_questions_are_found_in_groups_of_any_depth(spark):
+    """The record is made up for this test."""
+    text = """{"submission_id": "a", "meta": {"instance_id": "a"}, "system": {"form_version": "1"}, "uid": "p", "school": "S",
+        "page one": {"mood": {"scale": {"bw_wbeing_1": 4}}, "bw_stress_1": 2}, "tags": [{"x": 1}]}"""
+    nested = spark.read.json(spark.sparkContext.parallelize([text.replace(chr(10), " ")]))
+    flat = flatten_structs(nested)
+    assert {"page one/mood/scale/bw_wbeing_1", "page one/bw_stress_1", "tags", "uid"} <= set(flat.columns)
+    assert flat.first()["page one/mood/scale/bw_wbeing_1"] == 4
+    row = ungroup_records(nested, WELLBEING).first()
+    assert (row["uid"], row["school"], row["bw_wbeing_1"], row["bw_stress_1"], row["bw_sleep_1"]) == ("p", "S", 4, 2, None)
+
+
 def test_backdating_rewrites_all_or_refuses(spark, landed):
     out = tempfile.mkdtemp(prefix="backdated-")
     assert manifests.apply_backdates(spark, landed, out, dry_run=True) == {"manifest_rows": 2, "matched_submissions": 1}
     manifests.apply_backdates(spark, landed, out)
-    folder = manifests.backdated_dir(spark, out)
+    folder = current_tables(spark, out)
     changed = spark.read.parquet(f"{folder}/wellbeing_submissions.parquet")
     before = spark.read.parquet(f"{landed}/wellbeing_submissions.parquet")
     assert changed.schema.fieldNames() == before.schema.fieldNames() and changed.count() == before.count()
