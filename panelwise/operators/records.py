@@ -213,6 +213,42 @@ def variable_values(
     return union_all(parts)
 
 
+def values_by_dimensions(
+    records: dict[str, DataFrame],
+    forms: tuple[Form, ...],
+    demographics: Form,
+    dims: list[str],
+    school: str | None = None,
+    carry: tuple[str, ...] = ("version",),
+) -> DataFrame:
+    """The rows of ``variable_values`` with each pupil's values of the demographic fields ``dims``.
+
+    All forms are stacked and collapsed together, so a pupil's year is brought together once and the
+    dimensions need no join.
+    """
+    stacked, answers = [], []
+    for form in (*forms, demographics):
+        names = dims if form is demographics else form.numeric_fields
+        answers += [] if form is demographics else [(form.form_id, name) for name in names]
+        columns = [F.col(n) if form is demographics else F.col(n).cast("double").alias(f"{form.form_id}__{n}") for n in names]
+        stacked.append(with_known_keys(records[form.form_id], school).select(*KEYS, *META, *columns))
+    variables = [f"{form_id}__{name}" for form_id, name in answers]
+    latest = [latest_of(F.col(v), v, carry) for v in variables] + [latest_of(F.col(d), d, ()) for d in dims]
+    wide = union_all(stacked).groupBy(*KEYS).agg(*latest)
+    entries = [
+        F.when(
+            F.col(variable).isNotNull(),
+            F.struct(
+                F.lit(variable).alias("variable"), F.lit(form_id).alias("form_id"), F.lit(name).alias("field"),
+                F.col(variable)["value"].alias("value"), *[F.col(variable)[c].alias(c) for c in carry],
+            ),
+        )
+        for variable, (form_id, name) in zip(variables, answers, strict=True)
+    ]
+    each = wide.select(*KEYS, *[F.col(d)["value"].alias(d) for d in dims], F.explode(F.array_compact(F.array(*entries))).alias("e"))
+    return each.select(*KEYS, "e.*", *dims)
+
+
 def key_dimensions(demographics: DataFrame, dims: list[str], school: str | None = None) -> DataFrame:
     """Per known key, the latest non-null value of each demographic field."""
     df = with_known_keys(demographics, school)

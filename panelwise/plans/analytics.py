@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators import aggregate, collapse, versions
-from panelwise.operators.records import KEYS, all_form_records, form_records, key_dimensions, variable_values
+from panelwise.operators.records import KEYS, all_form_records, form_records, values_by_dimensions, variable_values
 from panelwise.session import work_dir
 from panelwise.sources import forms as formdefs
 from panelwise.sources.tables import DEMOGRAPHICS, FORMS, QUESTIONNAIRE_FORMS, SCREEN, WELLBEING, read_table
@@ -77,11 +77,11 @@ def _values(spark, base_dir, forms=QUESTIONNAIRE_FORMS, school=None, fields=None
     return variable_values(records, forms, school=school, fields=fields, carry=("version",))
 
 
-def _with_dims(spark, base_dir, values: DataFrame, dims: list[str], school=None) -> DataFrame:
+def _values_by(spark, base_dir, dims: list[str], school=None) -> DataFrame:
+    """Deduplicated answers of the questionnaires with each pupil's demographic values."""
     if not dims:
-        return values
-    demo = key_dimensions(form_records(spark, base_dir, DEMOGRAPHICS), dims, school)
-    return aggregate.attach_dimensions(values, demo)
+        return _values(spark, base_dir, school=school)
+    return values_by_dimensions(_records(spark, base_dir), QUESTIONNAIRE_FORMS, DEMOGRAPHICS, dims, school)
 
 
 def overall_mean(spark: SparkSession, base_dir: str, min_n: int = aggregate.MIN_N) -> DataFrame:
@@ -91,13 +91,13 @@ def overall_mean(spark: SparkSession, base_dir: str, min_n: int = aggregate.MIN_
 
 def cells_by_dims(spark: SparkSession, base_dir: str, dims: tuple[str, ...] = ("yearGroup", "d_sex")) -> DataFrame:
     """Mean and n of every variable per year by year group and sex (null groups kept, no suppression)."""
-    v = _with_dims(spark, base_dir, _values(spark, base_dir), list(dims))
+    v = _values_by(spark, base_dir, list(dims))
     return aggregate.cells(v, list(dims))
 
 
 def suppress_small_n(spark: SparkSession, base_dir: str, dim: str = "d_sex", min_n: int = aggregate.MIN_N) -> DataFrame:
     """Per variable and year: number of cells by ``dim``, smallest n and whether the breakdown is withheld."""
-    v = _with_dims(spark, base_dir, _values(spark, base_dir), [dim])
+    v = _values_by(spark, base_dir, [dim])
     return aggregate.small_n_status(aggregate.cells(v, [dim]), min_n)
 
 
@@ -110,7 +110,7 @@ def period_query(
 ) -> DataFrame:
     """Mean and n per variable and year by ``dims``, deduplicated, harmonised and suppressed."""
     work_dir(spark)
-    v = _with_dims(spark, base_dir, _values(spark, base_dir, school=school), list(dims), school)
+    v = _values_by(spark, base_dir, list(dims), school)
     return aggregate.period_cells(v, _limits(spark, base_dir), list(dims), min_n)
 
 
@@ -119,7 +119,7 @@ def slice_response(
 ) -> DataFrame:
     """The nested query response: per variable, per period, a slice with notes, versions and cells."""
     work_dir(spark)
-    v = _with_dims(spark, base_dir, _values(spark, base_dir, school=school), list(dims), school)
+    v = _values_by(spark, base_dir, list(dims), school)
     return aggregate.slice_response(v, _limits(spark, base_dir), list(dims))
 
 
@@ -195,7 +195,7 @@ def precompute_school_results(
 
     work_dir(spark)
     schools = read_table(spark, base_dir, "schools").select("school_id", F.col("name").alias("school"))
-    v = _with_dims(spark, base_dir, _values(spark, base_dir), list(dims))
+    v = _values_by(spark, base_dir, list(dims))
     # Aggregated by school name first, so that only the small cells are joined on it.
     vcells = aggregate.version_cells(v, list(dims), scope=("school",)).join(schools, "school").drop("school").checkpoint()
     flat = aggregate.cells_from_versions(vcells, _limits(spark, base_dir), list(dims), scope=("school_id",))
