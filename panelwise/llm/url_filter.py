@@ -3,9 +3,11 @@
 Pages that a rule fits are labelled by it. The tree carries these labels over to the
 others: per host, paths are cut into segments, numbers and long codes become
 wildcards, and so does a level with very many different segments. Sibling branches
-whose shares of blocked pages do not differ significantly are merged. A template is
-rejected if its share of blocked pages, smoothed by that of the branch above it, by
-the host's and by that of all pages, is high.
+whose shares of blocked pages do not differ significantly are merged. The tree goes
+down until no branch has both allowed and blocked pages. A template is rejected if its
+share of blocked pages, smoothed by that of the branch above it and by the host's, is
+high. The host's share is smoothed by that of the same template on all hosts, which
+alone decides where a host has no labels.
 
 Everything is a DataFrame expression, aggregate or join. The tree is built on
 distinct templates with their counts, so a host with a large part of all pages
@@ -27,7 +29,6 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-LEVELS = 3
 FAN_OUT = 24
 SMOOTHING = 5.0
 REJECT_SHARE = 0.8
@@ -56,11 +57,15 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def path_template(path: Column, levels: int = LEVELS) -> Column:
-    """The path's segments with numbers and codes as wildcards; those below ``levels`` count as one."""
+def path_template(path: Column) -> Column:
+    """The path's segments with numbers and codes as wildcards."""
     shape = F.regexp_replace(path, r"[0-9a-fA-F]{16,}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4,12}){2,}", "{code}")
-    parts = F.split(F.regexp_replace(F.regexp_replace(shape, r"[0-9]+", "{n}"), "^/", ""), "/")
-    return F.when(F.size(parts) > levels, F.concat(F.slice(parts, 1, levels - 1), F.array(F.lit("{more}")))).otherwise(parts)
+    return F.split(F.regexp_replace(F.regexp_replace(shape, r"[0-9]+", "{n}"), "^/", ""), "/")
+
+
+def _below(level: int) -> Column:
+    """The segments below a level."""
+    return F.slice("parts", F.lit(level + 1), F.size("parts") + 1)
 
 
 def _widen(branches: DataFrame, level: int) -> DataFrame:
@@ -68,7 +73,7 @@ def _widen(branches: DataFrame, level: int) -> DataFrame:
     above, own = F.slice("parts", 1, level - 1), F.get("parts", F.lit(level - 1))
     kinds = branches.filter(own.isNotNull()).select("host", above.alias("above"), own.alias("own")).distinct()
     wide = kinds.groupBy("host", "above").count().filter(F.col("count") > FAN_OUT).select("host", "above", F.lit(True).alias("wide"))
-    parts = F.concat(above, F.array(F.lit("{any}")), F.slice("parts", level + 1, LEVELS))
+    parts = F.concat(above, F.array(F.lit("{any}")), _below(level))
     joined = branches.withColumn("above", above).join(wide, ["host", "above"], "left")
     return joined.withColumn("parts", F.when(F.col("wide") & own.isNotNull(), parts).otherwise(F.col("parts"))).drop("above", "wide")
 
@@ -90,11 +95,19 @@ def _merge(branches: DataFrame, level: int) -> DataFrame:
     grouped = sums.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("set", F.sum("gap").over(row))
     names = F.array_join(F.array_sort(F.collect_set("own").over(Window.partitionBy("host", "above", "set"))), "|")
     merged = grouped.select("host", "above", "own", names.alias("merged"))
-    parts = F.concat(above, F.array("merged"), F.slice("parts", level + 1, LEVELS))
+    parts = F.concat(above, F.array("merged"), _below(level))
     joined = branches.withColumn("above", above).withColumn("own", own).join(merged, ["host", "above", "own"], "left")
     return joined.withColumn("parts", F.when(F.col("merged").isNotNull(), parts).otherwise(F.col("parts"))).drop("above", "own", "merged")
 
 
+def _mixed(branches: DataFrame, level: int) -> DataFrame:
+    """The branches down to a level that hold both allowed and blocked pages and reach further down."""
+    sums = branches.groupBy("host", F.slice("parts", 1, level).alias("above")).agg(
+        F.sum("blocked").alias("b"), F.sum("labelled").alias("l"), F.max(F.size("parts")).alias("depth")
+    )
+    return sums.filter((F.col("b") > 0) & (F.col("b") < F.col("l")) & (F.col("depth") > level))
+
+
 def template_verdicts(labelled: DataFrame) -> DataFrame:
     """Rows (host, template, generalised, blocked_share) from pages (host, template, verdict or null).
 
@@ -104,17 +117,22 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     branches = labelled.groupBy("host", "template").agg(
         F.count(F.when(known, 1)).alias("labelled"), F.count(F.when(blocked, 1)).alias("blocked")
     ).withColumn("parts", F.col("template")).checkpoint()
-    for level in range(1, LEVELS + 1):
-        branches = _merge(_widen(branches, level).checkpoint(), level).checkpoint()
+    levels = 0
+    while not _mixed(branches, levels).isEmpty():
+        levels += 1
+        branches = _merge(_widen(branches, levels).checkpoint(), levels).checkpoint()
     total = branches.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()
-    # At most one half, so that no template is rejected without any labelled page of its host.
-    share = F.lit(min(0.5, ((total["b"] or 0) + 0.5) / ((total["l"] or 0) + 1.0)))
-    for level in range(LEVELS + 1):
+    # At most one half, so that no template is rejected without labelled pages of its host or its kind.
+    overall = min(0.5, ((total["b"] or 0) + 0.5) / ((total["l"] or 0) + 1.0))
+    alike = branches.groupBy("template").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
+    everywhere = (F.col("b") + SMOOTHING * overall) / (F.col("l") + SMOOTHING)
+    branches = branches.join(alike.select("template", everywhere.alias("share")), "template").checkpoint()
+    for level in range(levels + 1):
         above = F.slice("parts", 1, level)
         sums = branches.groupBy("host", above.alias("above")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
         branches = branches.withColumn("above", above).join(sums, ["host", "above"])
-        branches = branches.withColumn("share", (F.col("b") + SMOOTHING * share) / (F.col("l") + SMOOTHING)).drop("above", "b", "l")
-        share = F.col("share")
+        branches = branches.withColumn("share", (F.col("b") + SMOOTHING * F.col("share")) / (F.col("l") + SMOOTHING))
+        branches = branches.drop("above", "b", "l").checkpoint()
     return branches.select("host", "template", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("generalised"), F.col("share").alias("blocked_share"))
 
 

@@ -101,6 +101,19 @@ def test_counts_follow_the_hypergeometric_law():
     assert matrix.sum(axis=1).tolist() == [5, 0, 17, 80] and sorted(set(matrix.sum(axis=0))) == [11, 12]
 
 
+def test_url_tree_goes_as_deep_as_labels_differ(spark):
+    """Hosts, paths and rules are made up for this test."""
+    urls = [f"http://deep.test/a/b/c/{kind}/{name}{i}" for kind in ("good", "bad") for i, name in enumerate("pqrstuvwxyz" * 2)]
+    rules = [(verdict, f"deep.test/a/b/c/{kind}/{name}") for verdict, kind in (("allow", "good"), ("block", "bad")) for name in "pqrstuvwxy"]
+    # No rule names the other hosts; one has the same templates as the blocked pages.
+    others = ["http://else.test/a/b/c/bad/p3", "http://else.test/a/b/c/good/p3", "http://new.test/x/y", None, "deep.test/a/b/c/bad/z1"]
+    pages = spark.createDataFrame(list(enumerate(urls + others)), "page_id int, url string")
+    got = {r["page_id"]: r for r in url_filter.filter_urls(pages, tuple(rules)).collect()}
+    learnt = {urls[i]: got[i]["verdict"] for i in range(len(urls)) if got[i]["rule"] is None}
+    assert len(learnt) == 4 and all(verdict == ("block" if "/bad/" in url else "allow") for url, verdict in learnt.items())
+    assert [got[len(urls) + i]["verdict"] for i in range(1, 5)] == ["allow"] * 4
+
+
 def test_url_rules_and_learnt_templates(spark):
     rows = [f"https://a.example.com/de/{i}" for i in range(20)] + [f"http://spam.test/bad/{i}?q" for i in range(20)]
     special = {
