@@ -28,7 +28,7 @@ OTHER_KINDS = ("number", "address", "key")
 ACCEPT = 0.5
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -57,10 +57,12 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the exact patterns, by kind and start; positions are code points."""
     out, last = [], 0
     for found in _DOMAIN.finditer(text):
-        # The local part is the run of allowed characters before the sign, read backwards from it.
-        local = _LOCAL.match(text[found.start() - 1 : last - 1 if last else None : -1] if found.start() > last else "").end()
-        if local:
-            out.append((0, found.start() - local, found.end()))
+        # The local part is the run of allowed characters before the sign; no character is read twice.
+        start = found.start()
+        while start > last and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < found.start():
+            out.append((0, start, found.end()))
             last = found.end()
     if not _DIGITS.search(text):
         return out

@@ -264,3 +264,15 @@ def test_reliabilities_are_recovered_from_votes():
     rows, n = np.unique(votes, axis=0, return_counts=True)
     _, rates, share = personal_data.estimate(rows, n.astype(float), steps=500)
     assert np.abs(rates[0] - [0.95, 0.8, 0.7]).max() < 0.05 and abs(share - 0.4) < 0.05
+
+
+def test_addresses_are_found_in_time_linear_in_the_text():
+    """The addresses are made up for this test."""
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    pieces = ["a@b.c", "@x.y", "é@x.y", " ", "a.b%c@d-e.f.g", "@", "q@q", "x@y.z@u.v", ".@a.b", "\n"]
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        text = "".join(rng.choice(pieces, rng.integers(0, 9)))
+        assert [s[1:] for s in personal_data.base_spans(text) if s[0] == 0] == [m.span() for m in pattern.finditer(text)]
+    # Reading back to the last address from each of these signs would take hours.
+    assert personal_data.base_spans("\u00a0@x.y" * 400_000) == []
