@@ -12,7 +12,7 @@ Equal texts are reduced to one representative before the join. Within a bucket
 of few texts all pairs are compared; in a larger one every text is compared with
 the bucket's most central texts first, which joins most of the bucket to one group.
 Only the texts left outside that group then meet the whole bucket, and of these
-pairs only those whose texts share enough with any others to be similar at all.
+pairs only those whose differences from a central text allow them to be similar.
 So no link that could join two groups is missed, and two texts of one group are
 hardly ever compared. Links count only if the exact similarity of the two shingle
 sets reaches the threshold.
@@ -196,32 +196,68 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), lists], ["id", "runs"])
 
 
+def _differences(runs: DataFrame, met: DataFrame) -> DataFrame:
+    """How each text differs from its centre: rows (id, centre, size, more, less, more_shared, less_shared).
+
+    ``met`` holds distinct (id, centre), ``runs`` the shingles of them all. ``more`` shingles are only
+    in the text, ``less`` only in the centre. The shared ones are those that set at least one more text
+    apart from the same centre.
+    """
+    centre = runs.select(F.col("id").alias("centre"), F.col("runs").alias("usual"))
+    both = met.join(runs, "id").join(centre, "centre")
+    apart = both.select("id", "centre", F.size("runs").alias("size"), F.array_except("runs", "usual").alias("more"), F.array_except("usual", "runs").alias("less"))
+    apart = apart.checkpoint()
+    each = apart.select("id", "centre", F.explode("more").alias("run"), F.lit(1).alias("added")).union(
+        apart.select("id", "centre", F.explode("less").alias("run"), F.lit(0).alias("added"))
+    )
+    alone = each.groupBy("centre", "run").agg(F.min("id").alias("id"), F.min("added").alias("added"), F.count("*").alias("n"))
+    alone = alone.filter("n = 1").groupBy("id", "centre").agg(F.sum("added").alias("x"), F.sum(1 - F.col("added")).alias("y"))
+    sizes = apart.withColumns({"more": F.size("more"), "less": F.size("less")}).join(alone, ["id", "centre"], "left")
+    more, less = F.col("more") - F.coalesce("x", F.lit(0)), F.col("less") - F.coalesce("y", F.lit(0))
+    return sizes.select("id", "centre", "size", "more", "less", more.alias("more_shared"), less.alias("less_shared"))
+
+
 def remaining_pairs(keyed: DataFrame, texts: DataFrame, roots: DataFrame, threshold: float, small: int = SMALL_BUCKET) -> DataFrame:
     """Pairs (a, b), a < b, of the larger buckets that could still join two groups.
 
     ``roots`` holds the groups found so far as (node, root). Every id outside its bucket's largest
-    group meets the bucket's ids of all other groups. A pair's common shingles are at most those
-    that each of its texts shares with any other text, which rules out most pairs beforehand.
+    group meets the bucket's ids of all other groups, if their differences from one text of that
+    largest group, the centre, allow it: two texts differ in every shingle that sets just one of them
+    apart from the centre. Differences that no other text has are such, so counts rule out nearly all
+    pairs of texts that were edited independently, and no pair that is similar enough.
     """
     many = _shared_buckets(keyed).filter(F.col("n") > small)
-    many = many.join(roots, many["id"] == roots["node"], "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    many = many.join(roots, many["id"] == roots["node"], "left").select("key", "id", "n", F.coalesce("root", "id").alias("root"))
     parts = many.groupBy("key", "root").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    mixed = many.join(main.select("key", "main"), "key").checkpoint()
+    weights = many.groupBy("root", "id").agg(F.sum("n").alias("weight"))
+    centres = weights.groupBy(F.col("root").alias("main")).agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
+    mixed = many.join(main.join(centres, "main").select("key", "main", "centre"), "key").drop("n").checkpoint()
 
+    met = mixed.select("id", "centre").distinct().checkpoint()
     schema = f"id {texts.schema['id'].dataType.simpleString()}, runs array<bigint>"
-    runs = _texts_of(texts, mixed.select("id")).mapInArrow(_shingle_batches, schema)
-    alone = runs.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    alone = alone.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sizes = runs.select("id", F.size("runs").alias("size")).join(alone, "id", "left")
-    sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    runs = _texts_of(texts, met.select(F.explode(F.array("id", "centre")).alias("id"))).mapInArrow(_shingle_batches, schema)
+    # Two texts are similar enough if they differ in at most this share of the sum of their sizes.
+    slack = (1 - threshold) / (1 + threshold)
+    apart, shared = F.col("more") + F.col("less"), F.col("more_shared") + F.col("less_shared")
+    near = apart <= slack * (2 * F.col("size") - F.col("more") + F.col("less")) + 1e-6
+    # Unlike the centre, a text may still resemble another one, unless too many differences are its own.
+    far = ~near & (apart - shared <= (1 / threshold - 1) * F.col("size") + 1e-6)
+    # A text that resembles one unlike the centre has hardly fewer shared differences than ones of its own.
+    partner = 2 * shared - apart >= slack * (F.col("less") - F.col("more")) - 1e-6
+    outside = F.col("root") != F.col("main")
+    able = mixed.join(_differences(runs.checkpoint(), met), ["id", "centre"])
+    able = able.withColumns({"near": outside & near, "far": outside & far, "partner": partner})
     # Stored, so that the join has a shuffle of its own, whose tasks Spark can split for a very large bucket.
-    able = mixed.join(sizes.filter(F.col("shared") >= threshold * F.col("size") - 1e-6), "id").checkpoint()
-
-    x, y = able.filter("root <> main").alias("x"), able.alias("y")
-    common = F.least("x.shared", "y.shared") * (1 + threshold) >= threshold * (F.col("x.size") + F.col("y.size")) - 1e-6
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & common)
-    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    able = able.filter("near or far or partner").checkpoint()
+
+    x, y = able.filter("far").alias("x"), able.filter("partner").alias("y")
+    common = F.least("x.more_shared", "y.more_shared") + F.least("x.less_shared", "y.less_shared")
+    differ = F.col("x.more") + F.col("x.less") + F.col("y.more") + F.col("y.less") - 2 * common
+    close = differ <= slack * (F.col("x.size") + F.col("y.size")) + 1e-6
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & close)
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).union(able.filter("near").select("id", "centre"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_roots(texts: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelwise.llm import decontamination, near_duplicates, personal_data, quality, toxicity
 from panelwise.llm import words as w
@@ -94,6 +95,35 @@ def test_links_between_rare_variants_of_a_large_group_count(spark):
     assert [r["group_id"] for r in groups] == [0]
 
 
+def test_edited_texts_outside_a_large_group_meet_only_where_they_may_be_similar(spark):
+    base, texts = prose(14, 200), []
+    for i in range(120):
+        rng = np.random.default_rng(i)
+        edits = int(rng.integers(1, 3) if i < 60 else rng.integers(5, 8))
+        places = set(rng.choice(np.arange(3, 197), edits, replace=False).tolist())
+        copy = [f"copy{i}x{j}" if j in places else word for j, word in enumerate(base)]
+        texts.append(copy)
+        if i % 20 == 19:  # a text that is similar to this copy alone
+            texts.append([word for j, word in enumerate(copy) if j not in (50, 51, 120)])
+    texts = [" ".join(t) for t in texts]
+    links = {(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if similarity(texts[a], texts[b]) >= 0.8}
+    first = [(a, b) for a, b in links if a == 0]
+    roots = spark.createDataFrame([(b, 0) for _, b in first] + [(0, 0)], "node bigint, root bigint")
+    rows = frame(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    keyed = rows.select("id", F.array(F.lit(1).cast("bigint")).alias("keys"))
+    pairs = {tuple(r) for r in near_duplicates.remaining_pairs(keyed, rows, roots, 0.8).collect()}
+
+    def groups(edges: set[tuple[int, int]]) -> list[int]:
+        root = list(range(len(texts)))
+        for a, b in edges:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        return root
+
+    assert groups(set(first) | (pairs & links)) == groups(links)
+    assert len(pairs) < 3 * len(texts)
+
+
 def test_rows_with_repeated_or_null_ids_are_grouped_each(spark):
     one, two = " ".join(prose(12, 40)), " ".join(prose(13, 40))
     rows = [(5, one), (5, one), (5, two), (3, one), (None, one), (None, "alone"), (None, ""), (None, None)]
