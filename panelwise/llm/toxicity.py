@@ -11,6 +11,7 @@ empty ones filled it up, so that one odd word at a text's end does not decide.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ LEAST_GRAMS = 40
 PATIENCE = 2e-2
 TRAINING_ROWS = 3000
 REJECT_SCORE = 0.3
+#: Texts are cut into n-grams in chunks of about so many bytes; each byte takes some hundred bytes meanwhile.
+CHUNK_BYTES = 1 << 17
 
 
 @dataclass
@@ -99,7 +102,7 @@ def _logits(model: SubwordModel, ids: np.ndarray, bounds: np.ndarray) -> np.ndar
 def worst_logits(texts: pa.Array, model: SubwordModel) -> np.ndarray:
     """The highest logit among each text's passages; a text without words gets that of an empty passage."""
     bias, out = model.bias[1] - model.bias[0], []
-    for chunk in w.chunks(texts):
+    for chunk in w.chunks(texts, CHUNK_BYTES):
         ids, bounds, passages = subwords(chunk)
         logit = _logits(model, ids, bounds)
         worst = np.full(len(chunk), bias)
@@ -116,7 +119,7 @@ def usual_logits(texts: pa.Array, model: SubwordModel, least: float) -> np.ndarr
     Scores calibrated on it catch texts with a single insult as well as those with many.
     """
     out = []
-    for chunk in w.chunks(texts):
+    for chunk in w.chunks(texts, CHUNK_BYTES):
         ids, bounds, passages = subwords(chunk)
         logit = _logits(model, ids, bounds)
         for low, high in zip(passages[:-1], passages[1:], strict=True):
@@ -157,7 +160,7 @@ def train(texts: pd.Series, toxic: pd.Series, share: float | None = None, epochs
         return model
     kept_back, texts, truth = texts[back], texts[~back], every[~back]
     parts, offset, owners = [], 0, []
-    for chunk in w.chunks(pa.array(texts, type=pa.large_string())):
+    for chunk in w.chunks(pa.array(texts, type=pa.large_string()), CHUNK_BYTES):
         ids, bounds, passages = subwords(chunk)
         parts.append((ids, np.diff(bounds)))
         owners.append(np.repeat(np.arange(len(chunk)) + offset, np.diff(passages)))
@@ -243,25 +246,43 @@ def held_out(id_col: str | Column = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col) % 4 == 2
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pd.DataFrame, float]:
-    """At most ``rows`` labelled whole texts (text, label), half of them of each label if there are enough.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[DataFrame, float]:
+    """At most ``rows`` labelled whole texts (text, label, order), half of them of each label if there are enough.
 
     Also the share of label 1 among all labelled rows. Rows are picked by a hash of their id, never
-    from the held-out quarter.
+    from the held-out quarter; ``order`` puts them in the same order every time.
     """
     known = labels.filter(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).alias("label"))
     order = F.xxhash64("doc_id")
     picked = known.filter("label = 1").orderBy(order).limit(rows // 2).union(known.filter("label = 0").orderBy(order).limit(rows // 2))
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    sample = texts.select(F.coalesce("text", F.lit("")).alias("text"), "label", order.alias("order")).toPandas().sort_values("order")
     share = known.agg(F.avg("label")).first()[0]
+    sample = texts.select(F.coalesce("text", F.lit("")).alias("text"), "label", order.alias("order"))
     return sample, min(max(share or 0.0, 1e-3), 1 - 1e-3)
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pd.DataFrame, float]:
+    """`labelled_sample` in the driver's memory, in order."""
+    sample, share = labelled_sample(docs, labels, label, rows)
+    return sample.toPandas().sort_values("order"), share
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SubwordModel:
-    """Model learnt from a bounded sample of the labelled documents."""
-    sample, share = training_sample(docs, labels, "toxic", rows)
-    return train(sample["text"], sample["label"], share)
+    """Model learnt from a bounded sample of the labelled documents.
+
+    One task trains it, so the driver receives the model only, neither texts nor n-grams. Without
+    labelled documents every text gets the same score.
+    """
+    sample, share = labelled_sample(docs, labels, "toxic", rows)
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(frames)
+        if held:
+            texts = pd.concat(held).sort_values("order")
+            yield pd.DataFrame({"model": [pickle.dumps(train(texts["text"], texts["label"], share))]})
+
+    fitted = sample.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train(pd.Series([], dtype=str), pd.Series([], dtype=int), share)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -306,3 +306,15 @@ def test_addresses_are_found_in_time_linear_in_the_text():
         assert [s[1:] for s in personal_data.base_spans(text) if s[0] == 0] == [m.span() for m in pattern.finditer(text)]
     # Reading back to the last address from each of these signs would take hours.
     assert personal_data.base_spans("\u00a0@x.y" * 400_000) == []
+
+
+def test_toxicity_is_learnt_in_a_task_from_labelled_rows_only(spark):
+    rows = [(i, f"you utter blockhead {i}" if i % 2 else f"the river runs past the mill {i}", i % 2) for i in range(120)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + [(500, None), (None, "x")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows] + [(500, None)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    sample, share = toxicity.training_sample(docs, labels, "toxic", toxicity.TRAINING_ROWS)
+    same = toxicity.train(sample["text"], sample["label"], share)
+    np.testing.assert_allclose(model.embeddings, same.embeddings, atol=1e-6)
+    none = toxicity.fit_toxicity(docs.filter("false"), labels.filter("false"))
+    assert none.scale[0] == 0.0
