@@ -2,8 +2,8 @@
 
 Layout of a cache folder::
 
-    rows/<build>/etag=.../   result rows, one folder for each entity tag that the build computed
-    index/                   append-only: one row per stored tag, with its build and number of rows
+    rows/<build>/start_of_etag=.../   result rows with their tags, in order of tags; one folder for all that begin alike
+    index/                            append-only: one row per stored tag, with its build and number of rows
 
 A build's results appear all at once, by one append to the index after their rows are written. The tag
 holds the snapshot's version, so results of an older snapshot are never served for a newer one.
@@ -29,6 +29,8 @@ from panelwise.sources.tables import DEMOGRAPHICS, read_table
 RESULT_SCHEMA = "variable string, period_id string, cell map<string,string>, mean double, n bigint, suppressed boolean, reason string"
 RESULT_COLUMNS = tuple(column.split()[0] for column in RESULT_SCHEMA.split(", "))
 INDEX_SCHEMA = "etag string, build string, rows bigint"
+#: Digits of a tag that name its folder: a folder for every tag would make a build's time depend on their number.
+FOLDER_DIGITS = 2
 
 
 class ResultCache:
@@ -50,19 +52,22 @@ class ResultCache:
         return held.groupBy("etag").agg(F.min(F.struct("build", "rows")).alias("first")).select("etag", "first.*")
 
     def get(self, etag: str) -> DataFrame | None:
-        """The rows stored under a tag, read from its own files only; None if nothing is stored."""
+        """The rows stored under a tag, read from its own folder only; None if nothing is stored."""
         found = self.index().filter(F.col("etag") == etag).first()
         if found is None:
             return None
         if not found["rows"]:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(f"{self.root}/rows/{found['build']}/etag={etag}")
+        held = self.spark.read.schema(f"etag string, {RESULT_SCHEMA}").parquet(f"{self.root}/rows/{found['build']}/start_of_etag={etag[:FOLDER_DIGITS]}")
+        return held.filter(F.col("etag") == etag).select(*RESULT_COLUMNS)
 
     def publish(self, tags: DataFrame, results: DataFrame) -> None:
         """Store the results (etag and result columns) of all the tags; a tag without rows has an empty result."""
         build = uuid.uuid4().hex
         path = f"{self.root}/rows/{build}"
-        results.hint("rebalance", "etag").write.mode("errorifexists").partitionBy("etag").parquet(path)
+        start = F.substring("etag", 1, FOLDER_DIGITS)
+        placed = results.withColumn("start_of_etag", start).hint("rebalance", "start_of_etag").sortWithinPartitions("start_of_etag", "etag")
+        placed.write.mode("errorifexists").partitionBy("start_of_etag").parquet(path)
         sizes = self.spark.read.schema(f"etag string, {RESULT_SCHEMA}").parquet(path).groupBy("etag").agg(F.count("*").alias("rows"))
         entries = tags.select("etag").distinct().join(sizes, "etag", "left")
         entries = entries.select("etag", F.lit(build).alias("build"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
