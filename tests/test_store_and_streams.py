@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelwise.operators import audit
 from panelwise.operators.collapse import observed_periods
-from panelwise.operators.records import all_form_records, form_records, variable_values
+from panelwise.operators.records import KEYS, all_form_records, form_records, newest_answers, variable_values
 from panelwise.plans import snapshot
 from panelwise.sources.tables import FORMS, WELLBEING, table_path
 from panelwise.streaming import jobs
@@ -40,6 +41,38 @@ def test_incremental_refresh_equals_full_build(spark, tiny):
     assert store.current_version() == second
 
 
+def _longest_method(spark, df) -> int:
+    """Bytes of the longest method that Spark generates for a query."""
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
+def test_collapse_is_compiled(spark, tiny):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
+    records = all_form_records(spark, tiny)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert max(_longest_method(spark, snapshot.build_slice(records[form.form_id], form)) for form in FORMS) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_newest_answers_of_many_fields(spark):
+    """A newer record hides older answers only where it has its own, with and without a uid, over several words of bits."""
+    names = [f"n{i}" for i in range(70)]
+    schema = ", ".join(["uid string, school string, period_id string, version string, submission_id string, created_at timestamp", *(f"{n} int" for n in names), "t string"])
+    rows = []
+    for uid in ("p", None):
+        for number, (day, answers) in enumerate(((1, dict.fromkeys(names, 1) | {"t": "old"}), (2, {"n0": 2, "n69": 2}), (None, {"n1": 9, "t": "undated"}))):
+            created = datetime(2023, 1, day) if day else None
+            rows.append((uid, "A", "2022-2023", "1", f"{uid}{number}", created, *[answers.get(n) for n in names], answers.get("t")))
+    got = newest_answers(spark.createDataFrame(rows, schema), KEYS, names, ["t"]).collect()
+    want = {(uid, n, 2.0 if n in ("n0", "n69") else 1.0, None, f"{uid}{int(n in ('n0', 'n69'))}") for uid in ("p", None) for n in names}
+    want |= {(uid, "t", None, "old", f"{uid}0") for uid in ("p", None)}
+    assert len(got) == len(want) and {(r["uid"], r["field"], r["num_value"], r["text_value"], r["submission_id"]) for r in got} == want
+
+
 def test_one_edited_record_rebuilds_one_year(spark, tiny):
     records = all_form_records(spark, tiny)
     store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
