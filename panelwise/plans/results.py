@@ -111,6 +111,8 @@ def compute_results(spark: SparkSession, base_dir: str, store: SnapshotStore, qu
     names = F.transform("v", lambda name: F.substring_index(name, "__", -1))
     listed = F.when((F.size("v") > 0) & (F.size("prefixes") == 0), F.array_distinct(names)).otherwise(F.array(F.lit("")))
     queries = queries.withColumn("name", F.explode(listed))
+    # Few bytes make many result rows, so the number of tasks is given; Spark would choose it by the bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = [spark.createDataFrame([], f"etag string, {RESULT_SCHEMA}")]
     for dims in combinations:
         keys = ["school_id", *aggregate.SLICE, "form_id", "field", "version", *dims]
@@ -120,7 +122,8 @@ def compute_results(spark: SparkSession, base_dir: str, store: SnapshotStore, qu
         cells = cells.withColumn("cell", F.create_map(*pairs).cast("map<string,string>"))
         cells = cells.withColumn("field", F.substring_index("variable", "__", -1)).withColumn("name", F.explode(F.array("field", F.lit(""))))
         mine = queries.filter(F.col("d") == F.array(*map(F.lit, dims)).cast("array<string>"))
-        met = mine.join(cells.drop(*dims), ["school_id", "name"]).filter(_wanted(F.col("variable"), F.col("field")))
+        sides = [side.repartition(tasks, "school_id", "name") for side in (mine, cells.drop(*dims))]
+        met = sides[0].join(sides[1], ["school_id", "name"]).filter(_wanted(F.col("variable"), F.col("field")))
         parts.append(met.select("etag", *RESULT_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
