@@ -13,7 +13,7 @@ from panelwise.operators import audit
 from panelwise.operators.collapse import observed_periods
 from panelwise.operators.records import KEYS, all_form_records, form_records, newest_answers, variable_values
 from panelwise.plans import snapshot
-from panelwise.sources.tables import FORMS, WELLBEING, table_path
+from panelwise.sources.tables import DEMOGRAPHICS, FORMS, WELLBEING, table_path
 from panelwise.streaming import jobs
 from tests.conftest import normalise_rows
 
@@ -73,6 +73,27 @@ def test_newest_answers_of_many_fields(spark):
     assert len(got) == len(want) and {(r["uid"], r["field"], r["num_value"], r["text_value"], r["submission_id"]) for r in got} == want
 
 
+def _demographic_records(spark, rows):
+    """Records of made-up pupils: uid, day in 2023 or None, submission id, year group, sex."""
+    made = [(uid, "A", "2022-2023" if day else None, "1", sid, datetime(2023, 1, day) if day else None, None, "demographics", group, sex) for uid, day, sid, group, sex in rows]
+    schema = "uid string, school string, period_id string, version string, submission_id string, created_at timestamp, updated_raw string, form_id string, yearGroup int, d_sex string"
+    rest = {name: F.lit(None).cast(kind) for name, kind in DEMOGRAPHICS.fields if name not in ("yearGroup", "d_sex")}
+    return spark.createDataFrame(made, schema).withColumns(rest)
+
+
+def test_slices_hold_a_row_per_record(spark):
+    """Not one per answer; a pupil without any answer is held too, and each answer once."""
+    rows = [("p", 1, "s1", 7, "F"), ("p", 2, "s2", 8, None), ("q", 1, "s3", None, None), (None, None, "s4", 9, "M")]
+    store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    snapshot.refresh(spark, {"demographics": _demographic_records(spark, rows)}, store)
+    path = store.current_slices().first()["slice_path"]
+    held = {r["submission_id"]: (r["yearGroup"], r["d_sex"], r["newest"]) for r in spark.read.parquet(path).collect()}
+    assert spark.read.parquet(path).count() == 4
+    assert held == {"s1": (None, "F", None), "s2": (8, None, 1), "s3": (None, None, 1), "s4": (9, "M", 1)}
+    answers = {(r["uid"], r["field"], r["num_value"] or r["text_value"], r["submission_id"]) for r in store.read().collect()}
+    assert answers == {("p", "yearGroup", 8, "s2"), ("p", "d_sex", "F", "s1"), (None, "yearGroup", 9, "s4"), (None, "d_sex", "M", "s4")}
+
+
 def test_one_edited_record_rebuilds_one_year(spark, tiny):
     records = all_form_records(spark, tiny)
     store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
