@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import audit
 from panelwise.operators.collapse import observed_periods
-from panelwise.operators.records import KEYS, all_form_records, form_records, newest_answers, variable_values
+from panelwise.operators.records import KEYS, all_form_records, form_records, newest_answers, sums_by_dimensions, variable_values
 from panelwise.plans import snapshot
-from panelwise.sources.tables import DEMOGRAPHICS, FORMS, WELLBEING, table_path
+from panelwise.sources.tables import DEMOGRAPHICS, FORMS, WELLBEING, Form, table_path
 from panelwise.streaming import jobs
 from tests.conftest import normalise_rows
 
@@ -224,3 +224,15 @@ def test_precomputed_school_results_equal_single_school_queries(spark, tiny):
         alone = analytics.period_query(spark, tiny, school=row["name"]).select(*cols)
         assert normalise_rows(mine.collect()) == normalise_rows(alone.collect())
     assert stored.select("school_id", "etag").distinct().count() == stored.select("school_id").distinct().count()
+
+
+def test_sums_by_dimensions_equal_those_of_single_answers(spark):
+    """Groups of few records give their sums without a row per answer. The pupils are made up."""
+    rows = [("p", 1, "s1", 7, "F"), ("p", 2, "s2", 8, None), ("q", 1, "s3", 7, "F"), ("r", None, "s4", 9, "M"), (None, 1, "s5", 9, "M")]
+    records = {"demographics": _demographic_records(spark, rows)}
+    other = {"screen": _demographic_records(spark, rows).withColumn("form_id", F.lit("screen")), **records}
+    form = Form("screen", "screen", (("yearGroup", DEMOGRAPHICS.schema["yearGroup"].dataType),))
+    got = sums_by_dimensions(other, (form,), DEMOGRAPHICS, ["d_sex"], scope=("school",))
+    assert [(r["school"], r["variable"], r["field"], r["period_id"], r["version"], r["d_sex"], r["n"], r["s"]) for r in got.collect()] == [
+        ("A", "screen__yearGroup", "yearGroup", "2022-2023", "1", "F", 2, 15.0)
+    ]
