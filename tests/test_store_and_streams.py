@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 from datetime import datetime
@@ -94,6 +95,18 @@ def test_slices_hold_a_row_per_record(spark):
     assert answers == {("p", "yearGroup", 8, "s2"), ("p", "d_sex", "F", "s1"), (None, "yearGroup", 9, "s4"), (None, "d_sex", "M", "s4")}
 
 
+def test_digest_adds_up_the_words_of_each_hash(spark):
+    """With one conversion per word: they take longer than the hash. The ids are made up; one record comes twice."""
+    ids = [f"made-up-{i}" for i in range(50)]
+    rows = [("demographics", sid, "2023-01-01" if i % 2 else None) for i, sid in enumerate([*ids, ids[0]])]
+    digest = snapshot.form_digest(spark.createDataFrame(rows, "form_id string, submission_id string, updated_raw string"))
+    hashes = [hashlib.sha256(f"{sid}|{updated or ''}".encode()).hexdigest() for _, sid, updated in rows[:50]]
+    want = "".join(f"{sum(int(h[at : at + 16], 16) for h in hashes) % 2**64:016x}" for at in range(0, 64, 16))
+    assert [tuple(r) for r in digest.collect()] == [("demographics", want, 50)]
+    # Four words are read for each record and four sums are written for each form.
+    assert digest._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 8
+
+
 def test_one_edited_record_rebuilds_one_year(spark, tiny):
     records = all_form_records(spark, tiny)
     store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
