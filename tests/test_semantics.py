@@ -77,6 +77,14 @@ def _values(spark, rows):
     )
 
 
+def test_answers_of_unknown_years_have_no_reference(spark):
+    limits = spark.createDataFrame([("f", v, "q", 0.0, high) for v, high in (("1", 5.0), ("2", 10.0))], "form_id string, version string, field string, min_value double, max_value double")
+    rows = [(uid, "s", year, "f__q", "f", "q", 4.0, version, uid, None, None) for uid, year, version in (("a", "P1", "1"), ("b", "P1", "1"), ("c", "P1", "2"), ("d", "P1", None), ("e", None, "1"), ("f", None, None))]
+    got = versions.harmonise(_values(spark, rows + rows[2:3]), limits).select("uid", "reference", "value", "rescaled", "incompatible").collect()
+    known = [("a", "1", 4.0, False, False), ("b", "1", 4.0, False, False), ("c", "1", 2.0, True, False), ("c", "1", 2.0, True, False), ("d", "1", 4.0, False, False)]
+    assert sorted(map(tuple, got)) == [*known, ("e", None, None, False, None), ("f", None, 4.0, False, False)]
+
+
 def test_period_cells_harmonise_and_suppress(spark):
     limits = spark.createDataFrame(
         [("f", "1", "q", 1.0, 6.0), ("f", "2", "q", 0.0, 5.0), ("f", "1", "r", 1.0, 5.0)],

@@ -86,6 +86,16 @@ def test_snapshot_answers_like_the_records(spark, landed):
         assert got.schema == want.schema and normalise_rows(got.collect()) == normalise_rows(want.collect())
 
 
+def test_harmonising_reads_and_moves_records_once(spark, landed):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = analytics.harmonise_values(spark, landed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet [submission_id") == 1  # the reference versions reuse the shuffled records
+    assert "SortMergeJoin" not in plan
+
+
 def test_validation_reach_and_filters(spark, landed):
     bad = {r["submission_id"]: r["reasons"] for r in quality.validate_submissions(spark, landed).filter("form_id = 'wellbeing_survey' and not valid").collect()}
     assert bad == {"uuid:40": ["missing_uid"], "uuid:41": ["bad_created_at", "out_of_range"]}
