yearly_change: keep all years of a pupil in one task from the start

Symptom: yearly_change shuffled 24 MB for tables of 5 MB, and about ten times that for ten times the records.
Evidence: Records were moved by pupil, school and year to collapse them. Then the collapsed rows, with a struct of times and ids for every question, were moved again by pupil and school to compare the years. This second shuffle was the larger one.
Fix: Records are moved by pupil and school only. Collapse and comparison both work on that, and the collapsed rows stay where they are and keep their order.
Effect: at 1 GB of input CPU 692 -> 564 s, shuffle 2.84 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 830 -> 302 MB; at 6 GB of input CPU 3051 -> 2733 s, shuffle 20.83 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 642 -> 277 MB; with hot keys, at 1 GB of input CPU 632 -> 562 s, shuffle 2.60 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 830 -> 302 MB.

@@ -125,16 +125,17 @@ def latest_of(value: Column, name: str, carry: tuple[str, ...] = META, when: Col
 
 
 def collapse_groups(
-    df: DataFrame, keys: tuple[str, ...] | list[str], latest: list[Column], unnamed: bool = True, ranges: tuple[str, ...] = ()
+    df: DataFrame, keys: tuple[str, ...] | list[str], latest: list[Column], unnamed: bool = True, together: tuple[str, ...] = ()
 ) -> DataFrame:
     """The aggregates ``latest`` of every group of records; one of the keys is the pupil's ``uid``.
 
     Whole records are shuffled, not the far larger aggregates of all their fields. Records without a uid
     may form large groups, so each task reduces its own before they are shuffled; ``unnamed`` is false
-    where there are none. With ``ranges``, tasks get ranges of these keys, in their order.
+    where there are none. ``together`` names some of the keys: a task gets all groups that agree in these, so
+    that a later step which compares them needs no shuffle of the aggregates.
     """
     named = df.filter(F.col("uid").isNotNull()) if unnamed else df
-    moved = named.repartitionByRange(*ranges) if ranges else named.repartition(*keys)
+    moved = named.repartition(*(together or keys))
     groups = moved.groupBy(*keys).agg(*latest)
     return groups.unionByName(df.filter(F.col("uid").isNull()).groupBy(*keys).agg(*latest)) if unnamed else groups
 
@@ -146,17 +147,17 @@ def latest_per_field(
     carry: tuple[str, ...] = META,
     cast: dict[str, str] | None = None,
     unnamed: bool = True,
-    ranges: tuple[str, ...] = (),
+    together: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per key group, for each field, the latest record where the field is non-null.
 
     Returns the keys plus one struct column per field (``value`` and the carried
     columns), null when no record of the group answered the field. Null keys
-    form their own group. ``unnamed`` and ``ranges`` are those of ``collapse_groups``.
+    form their own group. ``unnamed`` and ``together`` are those of ``collapse_groups``.
     """
     cast = cast or {}
     aggs = [latest_of(F.col(f).cast(cast[f]) if f in cast else F.col(f), f, carry) for f in fields]
-    return collapse_groups(df, keys, aggs, unnamed, ranges)
+    return collapse_groups(df, keys, aggs, unnamed, together)
 
 
 def _open_records(

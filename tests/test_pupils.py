@@ -65,17 +65,35 @@ def test_yearly_change(spark, tiny, held):
     assert normalise_rows(pupils.yearly_change(spark, tiny).collect()) == normalise_rows(expected)
 
 
-def test_skipped_years_are_not_paired_and_scales_are_mapped(spark):
-    """The answers are made up for this test."""
-    rows = [(f"p{i}", "S", year, v, x) for i in range(5) for year, v, x in (("2020-2021", "1", 2), ("2021-2022", "2", 8), ("2023-2024", "2", 0))]
+def first_answers(spark, rows):
+    """Wellbeing records of (uid, school, period_id, version, bw_wbeing_1), and limits of versions 1 and 2."""
     empty = {name: F.lit(None).cast("int") for name in ops.WELLBEING.field_names if name != "bw_wbeing_1"}
     records = spark.createDataFrame(rows, "uid string, school string, period_id string, version string, bw_wbeing_1 int").withColumns(
         {"submission_id": F.col("uid"), "created_at": F.lit(None).cast("timestamp"), **empty}
     )
     limits = spark.createDataFrame([("wellbeing_survey", v, "bw_wbeing_1", 0.0, high) for v, high in (("1", 5.0), ("2", 10.0))], "form_id string, version string, field string, min_value double, max_value double")
+    return records, limits
+
+
+def test_skipped_years_are_not_paired_and_scales_are_mapped(spark):
+    """The answers are made up for this test."""
+    records, limits = first_answers(spark, [(f"p{i}", "S", year, v, x) for i in range(5) for year, v, x in (("2020-2021", "1", 2), ("2021-2022", "2", 8), ("2023-2024", "2", 0))])
     assert [tuple(r) for r in ops.yearly_change(records, limits).collect()] == [("S", "bw_wbeing_1", "2020-2021", 5, 4.0, 8.0, 4.0)]
 
 
+def test_yearly_change_moves_records_once(spark):
+    """Records without keys or version, copies and unanswered years are made up for this test."""
+    rows = [(f"p{i}", "S", year, "1", x) for i in range(5) for year, x in (("2020-2021", 1), ("2021-2022", 3))]
+    rows += rows[:2]
+    rows += [key for year in ("2020-2021", "2021-2022") for key in ((None, "S", year, "1", 5), ("p0", None, year, "1", 5), ("p0", "S", None, "1", 5))]
+    rows += [("gap", "S", "2020-2021", "1", 5), ("gap", "S", "2021-2022", "1", None), ("gap", "S", "2022-2023", "1", 5)]
+    rows += [("unknown", "S", "2020-2021", None, 5), ("unknown", "S", "2021-2022", "1", 5)]
+    change = ops.yearly_change(*first_answers(spark, rows))
+    # All years of a pupil are in one task from the start, so the collapsed answers stay where they are.
+    assert change._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(uid") == 1
+    assert [tuple(r) for r in change.collect()] == [("S", "bw_wbeing_1", "2020-2021", 5, 1.0, 3.0, 2.0)]
+
+
 def test_pupil_flow(spark, tiny, held):
     at = {key(row) for rows in held[0].values() for row in rows if key(row)}
     last = max(period for _, _, period in at)
