@@ -95,6 +95,23 @@ def test_slices_hold_a_row_per_record(spark):
     assert answers == {("p", "yearGroup", 8, "s2"), ("p", "d_sex", "F", "s1"), (None, "yearGroup", 9, "s4"), (None, "d_sex", "M", "s4")}
 
 
+def test_publishing_reads_the_slices_once(spark, monkeypatch):
+    """Counts and observed periods come from one table; a copy, a pupil without answers and unknown keys are made up."""
+    rows = [("p", 1, "s1", 7, "F"), ("p", 1, "s1", 7, "F"), ("q", 1, "s3", None, None), (None, None, "s4", 9, "M")]
+    plans, lists = [], snapshot.period_lists
+
+    def noted(held):
+        plans.append(lists(held)._jdf.queryExecution().executedPlan().toString())
+        return lists(held)
+
+    monkeypatch.setattr(snapshot, "period_lists", noted)
+    store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    snapshot.refresh(spark, {"demographics": _demographic_records(spark, rows)}, store)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert {(r["period_id"], r["records"], r["rows"], r["fields"]) for r in store.current_slices().collect()} == {("2022-2023", 2, 2, 2), (None, 1, 2, 2)}
+    assert {(r["school"], *r["periods"]) for r in store.read_periods().collect()} == {(None, "2022-2023"), ("A", "2022-2023")}
+
+
 def test_digest_adds_up_the_words_of_each_hash(spark):
     """With one conversion per word: they take longer than the hash. The ids are made up; one record comes twice."""
     ids = [f"made-up-{i}" for i in range(50)]
